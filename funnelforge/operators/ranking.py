@@ -6,7 +6,9 @@ then becomes one huge task. Here each group is cut into hour buckets of the orde
 column; bucket sizes are counted by a map-side-combined aggregation, their running
 offsets come from a small window over the bucket counts, and rows are numbered
 within their bucket plus the bucket's offset. Rows with a NULL order value sort
-last and, being tied, are spread over salt buckets.
+last; being tied on the order column, they are spread over buckets taken from the
+first two characters of the text tie-breaker, which keeps the numbering equal to
+a plain sort by (order column, tie-breaker).
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-NULL_ORDER_SALT = 64
+CODE_POINTS = 1_114_112
 
 
 def sequence_number(
@@ -30,19 +32,20 @@ def sequence_number(
 ) -> DataFrame:
     """Number rows 1..n within each key group by ascending ``order_col`` (NULL last).
 
-    Rows tied on ``order_col`` are numbered in ``tiebreak`` order within a bucket;
-    NULL keys form one group. Every group's numbers are exactly 1..n.
+    Rows tied on ``order_col`` are numbered in ascending ``tiebreak`` order (NULL
+    last), so the numbering equals ``row_number`` over that sort. NULL keys form
+    one group. Every group's numbers are exactly 1..n.
     """
     ts = F.col(order_col)
     b1 = F.date_trunc(bucket, ts).alias("_b1")
-    b2 = F.when(ts.isNull(), F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(NULL_ORDER_SALT))).otherwise(
-        F.lit(0)
-    ).cast("long").alias("_b2")
+    text = F.col(tiebreak).cast("string")
+    lead = F.ascii(F.substring(text, 1, 1)).cast("long") * F.lit(CODE_POINTS) + F.ascii(F.substring(text, 2, 1))
+    b2 = F.when(ts.isNull(), lead).otherwise(F.lit(0)).cast("long").alias("_b2")
     tagged = df.select("*", b1, b2)
     bucket_cols = [*keys, "_b1", "_b2"]
 
     counts = tagged.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*keys).orderBy(F.col("_b1").asc_nulls_last(), F.col("_b2")).rowsBetween(
+    running = Window.partitionBy(*keys).orderBy(F.col("_b1").asc_nulls_last(), F.col("_b2").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
