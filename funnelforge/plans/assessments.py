@@ -493,3 +493,25 @@ SELECT test_id, student_id, sections_assigned,
        sections_completed + sections_in_progress + sections_not_started + sections_locked AS sum_of_parts
 FROM s WHERE sections_completed + sections_in_progress + sections_not_started + sections_locked <> sections_assigned
 """
+
+
+def _status_check_sql(where: str, cols: str) -> str:
+    return f"WITH s AS ({STUDENT_TEST_STATUS_SQL}) SELECT {cols} FROM s WHERE {where}"
+
+
+FULL_COMPLETION_GAPS_SQL = _status_check_sql(
+    "sections_completed = sections_assigned AND sections_assigned > 0 AND test_status <> 'FULL_COMPLETION'",
+    "test_id, student_id, sections_completed, sections_assigned, test_status",
+)
+NOT_STARTED_GAPS_SQL = _status_check_sql(
+    "sections_completed = 0 AND sections_in_progress = 0 AND test_status <> 'NOT_STARTED'",
+    "test_id, student_id, sections_completed, sections_in_progress, test_status",
+)
+SCORED_INCOMPLETE_TESTS_SQL = _status_check_sql(
+    "overall_score IS NOT NULL AND test_status <> 'FULL_COMPLETION'",
+    "test_id, student_id, test_status, overall_score",
+)
+SCORED_UNFINISHED_SECTIONS_SQL = (
+    f"WITH d AS ({SECTION_DETAIL_SQL}) SELECT section_id, student_id, section_status, section_score FROM d "
+    "WHERE section_score IS NOT NULL AND (section_status IS NULL OR section_status <> 'COMPLETED')"
+)
