@@ -1,53 +1,33 @@
 """Reading fields out of JSON text.
 
-A payload is parsed once per row with ``from_json`` against a narrow schema built
-from the requested paths. Invalid or truncated JSON, a missing path or a JSON null
-gives NULL. Keys match exactly, including case; scalar values come back as text.
+Top-level keys are read with one ``json_tuple`` per payload, which parses the text
+once for all keys (``from_json`` with several fields is split by the optimizer
+into one parse per field). Nested paths are read with ``get_json_object``.
+Invalid or truncated JSON, a missing path or a JSON null gives NULL; keys match
+exactly, including case; scalar values come back as text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _schema_for(paths: list[list[str]]) -> T.StructType:
-    tree: dict = {}
-    for parts in paths:
-        node = tree
-        for part in parts[:-1]:
-            node = node.setdefault(part, {})
-            if node is None:
-                raise ValueError(f"path {'.'.join(parts)} conflicts with a scalar path")
-        node.setdefault(parts[-1], None)
-
-    def build(node: dict) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField(k, T.StringType() if v is None else build(v), True)
-                for k, v in node.items()
-            ]
-        )
-
-    return build(tree)
-
-
-def json_fields(payload: Column, paths: Mapping[str, str]) -> dict[str, Column]:
-    """Map output names to dotted JSON paths, e.g. {'ip_city': 'headers.cf-ipcity'}."""
-    split = {name: path.split(".") for name, path in paths.items()}
-    parsed = F.from_json(payload, _schema_for(list(split.values())))
-    out = {}
-    for name, parts in split.items():
-        col = parsed
-        for part in parts:
-            col = col.getField(part)
-        out[name] = col.alias(name)
+def with_json_fields(df: DataFrame, payload: str, paths: Mapping[str, str]) -> DataFrame:
+    """Add one text column per output name, read from a dotted path of ``payload``.
+
+    Example: ``{'ip_city': 'headers.cf-ipcity', 'campaign': 'campaign'}``.
+    Row count and all existing columns are unchanged.
+    """
+    top = {name: path for name, path in paths.items() if "." not in path}
+    nested = {name: path for name, path in paths.items() if "." in path}
+    out = df
+    if top:
+        tmp = [f"_json_{i}" for i in range(len(top))]
+        out = out.select("*", F.json_tuple(F.col(payload), *top.values()).alias(*tmp))
+        out = out.withColumnsRenamed(dict(zip(tmp, top.keys())))
+    if nested:
+        out = out.withColumns({name: F.get_json_object(F.col(payload), f"$.{path}") for name, path in nested.items()})
     return out
-
-
-def json_text(payload: Column, key: str) -> Column:
-    """One top-level key as text."""
-    return json_fields(payload, {key: key})[key]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelforge.functions.columns import month_label, rounded_mean, safe_percent, safe_ratio
-from funnelforge.functions.json import json_text
+from funnelforge.functions.json import with_json_fields
 from funnelforge.functions.rules import region_from_dial_code, section_status, test_status
 from funnelforge.operators.aggregates import count_distinct_where, duplicate_keys
 from funnelforge.sources.io import load_source
@@ -65,9 +65,9 @@ def stage_students(students: DataFrame) -> DataFrame:
 def section_detail(sections: DataFrame, tests: DataFrame, nodes: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row per staged section with its test's student, node progress and last attempt."""
     t = tests.select("test_id", "student_id", "overall_score")
-    n = nodes.select(
+    n = with_json_fields(nodes, "meta_data", {"section_title": "title"}).select(
         F.col("user_node_id").alias("_node_id"), F.col("state").alias("_node_state"), "last_attempt_id",
-        json_text(F.col("meta_data"), "title").alias("section_title"),
+        "section_title",
         F.col("accuracy").alias("section_accuracy"), F.col("time_spent").alias("section_time_spent"),
     )
     a = attempts.select(F.col("attempt_id").alias("_attempt_id"), "total_questions", "correct_answers")

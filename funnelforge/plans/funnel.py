@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelforge.functions.columns import month_start, ntz, safe_percent
-from funnelforge.functions.json import json_fields
+from funnelforge.functions.json import with_json_fields
 from funnelforge.settings import DEFAULT, Settings
 from funnelforge.sources.io import load_source
 
@@ -58,8 +58,9 @@ def stage_funnel_events(events: DataFrame, settings: Settings = DEFAULT) -> Data
         F.col("event_name").isin(*settings.funnel_event_names)
         & (F.col("event_ts_ist") >= ntz(settings.launch_start))
     )
-    attrs = json_fields(
-        F.col("attributes"),
+    parsed = with_json_fields(
+        kept,
+        "attributes",
         {
             "source_guest_id": "source_guest_id",
             "signup_step_name": "app_signup_step_name",
@@ -68,10 +69,10 @@ def stage_funnel_events(events: DataFrame, settings: Settings = DEFAULT) -> Data
         },
     )
     ts = F.col("event_ts_ist")
-    return kept.select(
-        "event_id", "event_name", attrs["source_guest_id"], "user_id", "country", "event_ts_ist",
+    return parsed.select(
+        "event_id", "event_name", "source_guest_id", "user_id", "country", "event_ts_ist",
         F.to_date(ts).alias("event_date"), month_start(ts).alias("event_month"),
-        attrs["signup_step_name"], attrs["student_enrolment_status"], attrs["campaign"],
+        "signup_step_name", "student_enrolment_status", "campaign",
     )
 
 
@@ -128,16 +129,18 @@ def monthly_funnel(staged: DataFrame, settings: Settings = DEFAULT) -> DataFrame
 
 
 def monthly_funnel_approx(staged: DataFrame, settings: Settings = DEFAULT, rsd: float = 0.01) -> DataFrame:
-    """The monthly funnel with HyperLogLog++ distinct counts in a single aggregation.
+    """The monthly funnel with HyperLogLog++ distinct counts.
 
-    With ``rsd=0.01`` the relative standard error is 1%, so a 5% bound holds with
-    a wide margin; small counts are exact. Each month ships only fixed-size
-    sketches through the shuffle, however many events it holds.
+    One sketch per (month, step): every event updates exactly one sketch, and each
+    task ships only fixed-size sketches through the shuffle, however many distinct
+    actors a month holds. With ``rsd=0.01`` the relative standard error is about
+    1%, so a 5% bound holds with a wide margin.
     """
     stepped = with_funnel_step(exclude_test_campaign(staged, settings))
-    wide = stepped.groupBy(F.col("event_month").alias("month")).agg(
+    per_step = stepped.groupBy("event_month", "step").agg(F.approx_count_distinct("actor", rsd).alias("n"))
+    wide = per_step.groupBy(F.col("event_month").alias("month")).agg(
         *[
-            F.approx_count_distinct(F.when(F.col("step") == i, F.col("actor")), rsd).cast("long").alias(name)
+            F.coalesce(F.max(F.when(F.col("step") == i, F.col("n"))), F.lit(0)).cast("long").alias(name)
             for i, name in enumerate(STEP_COLUMNS, start=1)
         ]
     )
