@@ -1,6 +1,7 @@
 """Laws and hand-worked cases for the pipelines, and checks on their physical plans."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,7 +88,9 @@ def _lifecycle(spark, rows):
 
 
 def test_lifecycle_cohorts(spark):
-    d = lambda m, day: datetime(2026, m, day)
+    def d(m, day):
+        return datetime(2026, m, day)
+
     # Store webhook rows made up for the test.
     rows = [
         ("u1", "INITIAL_PURCHASE", "TRIAL", "PRODUCTION", 0, d(3, 1), '{"is_family_share": "true"}'),
@@ -105,8 +108,6 @@ def test_lifecycle_cohorts(spark):
         (None, "INITIAL_PURCHASE", "TRIAL", "PRODUCTION", 0, d(3, 1), "{}"),
         (None, "CANCELLATION", "TRIAL", "PRODUCTION", 0, d(3, 2), "{}"),
     ]
-    rows = [(a, b, c, e, None if p is None else p, t, j) for a, b, c, e, p, t, j in rows]
-    from decimal import Decimal
     rows = [(a, b, c, e, None if p is None else Decimal(p), t, j) for a, b, c, e, p, t, j in rows]
     out = _lifecycle(spark, rows)
     assert out["u1"].subscription_cohort == "paid_churned"
@@ -119,7 +120,6 @@ def test_lifecycle_cohorts(spark):
 
 
 def test_family_plan_share_can_exceed_100(spark):
-    from decimal import Decimal
     # Store webhook rows made up for the test.
     rows = [(f"f{i}", "INITIAL_PURCHASE", "TRIAL", "PRODUCTION", Decimal(0), datetime(2026, 3, 1),
              '{"is_family_share": true}') for i in range(3)]
@@ -131,13 +131,14 @@ def test_family_plan_share_can_exceed_100(spark):
 
 
 def test_test_status_cases(spark):
-    from decimal import Decimal
     t0 = datetime(2026, 3, 1)
     tests = spark.createDataFrame([(1, 7, Decimal(80), t0, t0, None), (2, 8, Decimal(50), t0, t0, None)], ASSESSMENTS)
     sections = spark.createDataFrame(
         [(10, 1, 100, 1, Decimal(5), t0, t0, None), (11, 1, 101, 2, None, t0, t0, None),
          (12, 2, 999, 1, None, t0, t0, None)], ASSESSMENT_SECTIONS)
-    node = lambda i, state: (i, 7, state, None, None, 60, None, None, False, None, None, None, None, t0, '{"title": "T"}')
+    def node(i, state):
+        return (i, 7, state, None, None, 60, None, None, False, None, None, None, None, t0, '{"title": "T"}')
+
     nodes = spark.createDataFrame([node(100, "LOCKED"), node(101, "IN_PROGRESS")], USER_NODES)
     attempts = spark.createDataFrame([], USER_ATTEMPTS)
     detail = A.section_detail(A.stage_sections(sections), A.stage_tests(tests), A.stage_nodes(nodes), A.stage_attempts(attempts))
