@@ -16,6 +16,7 @@ from funnelforge.functions.columns import month_label, rounded_mean, safe_percen
 from funnelforge.functions.json import with_json_fields
 from funnelforge.functions.rules import region_from_dial_code, section_status, test_status
 from funnelforge.operators.aggregates import count_distinct_where, duplicate_keys
+from funnelforge.operators.joins import left_join_spreading_nulls
 from funnelforge.sources.io import load_source
 
 STATUS_COUNTS = ("sections_assigned", "sections_completed", "sections_in_progress", "sections_not_started", "sections_locked")
@@ -71,11 +72,10 @@ def section_detail(sections: DataFrame, tests: DataFrame, nodes: DataFrame, atte
         F.col("accuracy").alias("section_accuracy"), F.col("time_spent").alias("section_time_spent"),
     )
     a = attempts.select(F.col("attempt_id").alias("_attempt_id"), "total_questions", "correct_answers")
-    j = (
-        sections.join(t, "test_id", "left")
-        .join(n, sections["user_node_id"] == n["_node_id"], "left")
-        .join(a, F.col("last_attempt_id") == a["_attempt_id"], "left")
-    )
+    t = t.withColumnRenamed("test_id", "_test_id")
+    j = left_join_spreading_nulls(sections, t, "test_id", "_test_id", ["section_id"]).drop("_test_id")
+    j = left_join_spreading_nulls(j, n, "user_node_id", "_node_id", ["section_id"])
+    j = left_join_spreading_nulls(j, a, "last_attempt_id", "_attempt_id", ["section_id"])
     return j.select(
         "section_id", "test_id", "user_node_id", "section_number", "section_score", "created_on_month",
         "student_id", "overall_score", "section_title", "section_accuracy", "section_time_spent",

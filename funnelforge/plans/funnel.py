@@ -158,14 +158,27 @@ def daily_funnel_steps(staged: DataFrame, settings: Settings = DEFAULT) -> DataF
 
 
 def user_event_profile(staged: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per user (NULL is one row): volume, distinct events and steps, time span, test rows."""
-    return staged.groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("long").alias("events"),
-        F.countDistinct("event_id").cast("long").alias("distinct_events"),
-        F.countDistinct("event_name").cast("long").alias("steps_reached"),
-        F.min("event_ts_ist").alias("first_event_at"),
-        F.max("event_ts_ist").alias("last_event_at"),
-        F.sum(F.when(F.col("campaign") == settings.test_campaign, 1).otherwise(0)).cast("long").alias("test_rows"),
+    """Per user (NULL is one row): volume, distinct events and steps, time span, test rows.
+
+    Rows sharing an event id are redelivered copies of one event, so the first step
+    groups by (user, event id), which spreads a heavy account over many tasks and
+    collapses its copies; the second step combines per user. The set of step names
+    per user is bounded by the staged event names.
+    """
+    per_event = staged.groupBy("user_id", "event_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.collect_set("event_name").alias("_names"),
+        F.min("event_ts_ist").alias("_first"),
+        F.max("event_ts_ist").alias("_last"),
+        F.sum(F.when(F.col("campaign") == settings.test_campaign, 1).otherwise(0)).alias("_test"),
+    )
+    return per_event.groupBy("user_id").agg(
+        F.sum("_rows").cast("long").alias("events"),
+        F.count("event_id").cast("long").alias("distinct_events"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_names")))).cast("long").alias("steps_reached"),
+        F.min("_first").alias("first_event_at"),
+        F.max("_last").alias("last_event_at"),
+        F.sum("_test").cast("long").alias("test_rows"),
     )
 
 

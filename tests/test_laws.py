@@ -174,6 +174,7 @@ def test_plans_stay_in_the_jvm(spark, sf001, job):
 def test_monthly_funnel_has_no_row_expansion(spark, sf001):
     assert "Expand" not in _plan(FN.monthly_funnel_job(spark, sf001))
     assert "Expand" not in _plan(A.assessment_monthly_job(spark, sf001))
+    assert "Expand" not in _plan(FN.user_event_profile_job(spark, sf001))
 
 
 def test_event_scan_pushes_the_launch_filter(spark, sf001):

@@ -126,3 +126,19 @@ def test_incremental_append_strict_mark_and_rerun(spark):
     incremental_append(later, path, "ts")
     incremental_append(later, path, "ts")
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 5]
+
+
+def test_left_join_spreading_nulls_equals_plain_left_join(spark):
+    from funnelforge.operators.joins import left_join_spreading_nulls
+
+    left = spark.createDataFrame([(i, None if i % 3 else f"k{i % 5}") for i in range(300)], "id int, k string")
+    # A right key that looks like a spread value must still never match a NULL key.
+    right = spark.createDataFrame([("k0", 1), ("k3", 2), ("\u00000", 3), ("\u00001", 4)], "rk string, v int")
+    got = left_join_spreading_nulls(left, right, "k", "rk", ["id"]).select("id", "k", "v")
+    want = left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v")
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    nums = spark.createDataFrame([(i, None if i % 2 else i % 4) for i in range(100)], "id int, k long")
+    dim = spark.createDataFrame([(0, "a"), (2, "b"), (-1, "neg")], "rk long, v string")
+    got = left_join_spreading_nulls(nums, dim, "k", "rk", ["id"]).select("id", "v")
+    want = nums.join(dim, nums["k"] == dim["rk"], "left").select("id", "v")
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
