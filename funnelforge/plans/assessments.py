@@ -515,3 +515,17 @@ SCORED_UNFINISHED_SECTIONS_SQL = (
     f"WITH d AS ({SECTION_DETAIL_SQL}) SELECT section_id, student_id, section_status, section_score FROM d "
     "WHERE section_score IS NOT NULL AND (section_status IS NULL OR section_status <> 'COMPLETED')"
 )
+
+STUDENT_LIFETIME_SQL = f"""
+SELECT student_id, 'ROW' AS region, count_mft_assigned, mft_completed
+FROM ({STUDENT_TEST_TOTALS_SQL}) WHERE student_id IS NOT NULL
+"""
+
+NET_ADOPTION_SQL = f"""
+SELECT region, CAST(count(student_id) AS BIGINT) AS total_students_assigned,
+       CAST(count(CASE WHEN mft_completed > 0 THEN student_id END) AS BIGINT) AS students_adopted,
+       CASE WHEN count(student_id) = 0 THEN NULL ELSE
+         CAST((200 * count(CASE WHEN mft_completed > 0 THEN student_id END) + count(student_id))
+              // (2 * count(student_id)) AS DOUBLE) / 100 END AS adoption_rate
+FROM ({STUDENT_LIFETIME_SQL}) GROUP BY region
+"""
