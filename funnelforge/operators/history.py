@@ -45,6 +45,9 @@ def incremental_append(
     spark = source.sparkSession
     mark = high_water_mark(spark, target_path, ts_col)
     batch = source if mark is None else source.where(F.col(ts_col) > ntz(mark))
+    if partition_by:
+        # One set of files per partition value, with busy dates split across tasks.
+        batch = batch.hint("rebalance", *partition_by)
     writer = batch.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -57,7 +57,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the table at ``path`` in full and return the rows written."""
-    writer = df.write.mode("overwrite")
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,14 +72,18 @@ def publish_clustered(
     sort_by: Sequence[str] = (),
     partitions: int | None = None,
 ) -> int:
-    """Replace a table, hash-distributed by one id column and sorted within files.
+    """Replace a table, distributed by one id column and sorted within files.
 
-    Rows with the same id land in the same file, and each file is ordered by the
-    sort columns so that date filters skip row groups. The file count follows the
-    shuffle setting unless ``partitions`` is given.
+    Rows are rebalanced by the id: adaptive execution merges small partitions and
+    splits an oversized one (a single very frequent id) across several files
+    instead of writing it from one task. Each file is ordered by the sort columns
+    so that date filters skip row groups. ``partitions`` fixes the file count
+    with a plain hash distribution instead.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(n, F.col(distribute_by))
+    if partitions:
+        out = df.repartition(partitions, F.col(distribute_by))
+    else:
+        out = df.hint("rebalance", distribute_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").parquet(path)

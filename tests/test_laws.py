@@ -180,3 +180,16 @@ def test_monthly_funnel_has_no_row_expansion(spark, sf001):
 def test_event_scan_pushes_the_launch_filter(spark, sf001):
     plan = FN.staged_events_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "event_ts_ist" in plan.split("PushedFilters")[1][:400]
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(map(tuple, M.payment_mart_job(spark, sf001).collect()), key=str))
+            results.append(sorted(map(tuple, FN.monthly_funnel_job(spark, sf001).collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[2] and results[1] == results[3]

@@ -142,3 +142,16 @@ def test_left_join_spreading_nulls_equals_plain_left_join(spark):
     got = left_join_spreading_nulls(nums, dim, "k", "rk", ["id"]).select("id", "v")
     want = nums.join(dim, nums["k"] == dim["rk"], "left").select("id", "v")
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_conform_columns(spark):
+    from pyspark.sql import types as T
+
+    from funnelforge.operators.projection import conform_columns
+
+    df = spark.createDataFrame([("1", "a")], "id string, name string")
+    target = T.StructType([T.StructField("lead_id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("missing", T.DateType()), T.StructField("crm_source", T.StringType())])
+    out = conform_columns(df, target, {"lead_id": "id"}, {"crm_source": "LSQ"})
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in target.fields]
+    assert out.collect()[0] == (1, "a", None, "LSQ")
