@@ -152,9 +152,8 @@ def source_freshness(sources: Mapping[str, Freshness], now: datetime) -> DataFra
             )
         )
     out = union_all(parts)
-    age = (
-        F.unix_micros(now_col.cast("timestamp")) - F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    ) / F.lit(3_600_000_000.0)
+    # Wall-clock difference, independent of the session time zone.
+    age = F.timestamp_diff("MICROSECOND", F.col("loaded_at"), now_col) / F.lit(3_600_000_000.0)
     out = out.withColumn("age_hours", age.cast("double"))
     status = (
         F.when(F.col("loaded_at").isNull() | (F.col("age_hours") > F.col("error_after_hours")), "error")

@@ -34,9 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
     visible to other executors.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     folder = tempfile.mkdtemp(prefix="funnelforge-")

@@ -17,6 +17,20 @@ from funnelforge.settings import DEFAULT, Settings
 from funnelforge.sources.schemas import APP_EVENTS
 
 
+def drop_redelivered(stream: DataFrame, key: str, ts_col: str, delay: str) -> DataFrame:
+    """Keep the first arrival of each ``key`` in a stream; state lives in the checkpoint.
+
+    Each key is remembered until the watermark (newest event time seen minus
+    ``delay``) passes its event time, so copies must arrive within ``delay``; rows
+    older than the watermark are dropped as late. Watermarks need a zoned
+    timestamp, so a wall-clock column is cast for the watermark only and the
+    output keeps the original column.
+    """
+    timed = stream.withColumn("_event_time", F.col(ts_col).cast("timestamp"))
+    unique = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark([key])
+    return unique.drop("_event_time")
+
+
 def _read_event_files(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(APP_EVENTS)
     if max_files_per_trigger:
@@ -72,8 +86,6 @@ def dedup_funnel_stream(
     must cover the source's redelivery and lateness.
     """
     events = _read_event_files(spark, source_dir, max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the wall-clock value is kept as is.
-    timed = events.withColumn("_event_time", F.col("event_ts_ist").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["event_id"])
-    staged = stage_funnel_events(unique.drop("_event_time"), settings).select(*STAGED_COLUMNS)
+    unique = drop_redelivered(events, "event_id", "event_ts_ist", delay)
+    staged = stage_funnel_events(unique, settings).select(*STAGED_COLUMNS)
     _run_until_drained(staged, target_path, checkpoint_path)

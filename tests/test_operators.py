@@ -155,3 +155,34 @@ def test_conform_columns(spark):
     out = conform_columns(df, target, {"lead_id": "id"}, {"crm_source": "LSQ"})
     assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in target.fields]
     assert out.collect()[0] == (1, "a", None, "LSQ")
+
+
+def test_source_freshness_statuses(spark):
+    from funnelforge.operators.quality import Freshness, source_freshness
+
+    def table(ts):
+        return spark.createDataFrame([(ts,)], "t timestamp_ntz")
+
+    now = datetime(2026, 7, 1, 12, 0)
+    sources = {
+        "fresh": Freshness(table(datetime(2026, 7, 1, 2, 0)), "t", 24, 48),
+        "late": Freshness(table(datetime(2026, 6, 30, 6, 0)), "t", 24, 48),
+        "stale": Freshness(table(datetime(2026, 6, 28, 0, 0)), "t", 24, 48),
+        "empty": Freshness(table(None), "t", 12, 24),
+    }
+    got = {r.source: (r.age_hours, r.status) for r in source_freshness(sources, now).collect()}
+    assert got == {"fresh": (10.0, "pass"), "late": (30.0, "warn"), "stale": (84.0, "error"), "empty": (None, "error")}
+
+
+def test_check_report_counts_and_appends(spark):
+    from funnelforge.operators.quality import Check, append_report, check_report
+
+    bad = spark.createDataFrame([(1,), (2,)], "x int")
+    checks = {"has_rows": Check(bad), "empty": Check(bad.where("x > 5"), "warn")}
+    report = check_report(spark, checks, "run-1")
+    assert [tuple(r) for r in report.collect()] == [("run-1", "has_rows", 2, "error", "fail"),
+                                                     ("run-1", "empty", 0, "warn", "pass")]
+    path = scratch_location(spark, "check_results_test")
+    append_report(report, path)
+    append_report(report, path)
+    assert spark.read.parquet(path).count() == 4
