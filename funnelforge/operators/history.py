@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,24 +27,47 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def high_water_mark(spark: SparkSession, path: str, ts_col: str):
-    """Greatest ``ts_col`` of the table at ``path``; None when it is absent or empty."""
+def _newest_partition_value(table: DataFrame, column: str) -> str | None:
+    """Greatest value of a date or text partition column, read from the file paths."""
+    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
+    values = {m.group(1) for f in table.inputFiles() for m in [pattern.search(f)] if m}
+    return max(values) if values else None
+
+
+def high_water_mark(spark: SparkSession, path: str, ts_col: str, newest_partition: str | None = None):
+    """Greatest ``ts_col`` of the table at ``path``; None when it is absent or empty.
+
+    With ``newest_partition`` (a date partition column that never decreases as
+    ``ts_col`` grows, such as the event date) only the newest partition is scanned.
+    """
     if not _table_exists(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max(ts_col)).first()[0]
+    table = spark.read.parquet(path)
+    if newest_partition is not None:
+        value = _newest_partition_value(table, newest_partition)
+        if value is None:
+            return None
+        table = table.where(F.col(newest_partition) == F.lit(value).cast(table.schema[newest_partition].dataType))
+    return table.agg(F.max(ts_col)).first()[0]
 
 
 def incremental_append(
-    source: DataFrame, target_path: str, ts_col: str, partition_by: Sequence[str] = ()
+    source: DataFrame,
+    target_path: str,
+    ts_col: str,
+    partition_by: Sequence[str] = (),
+    mark_partition: str | None = None,
 ) -> dict:
     """Append the source rows strictly newer than the target's latest ``ts_col``.
 
     An absent or empty target loads everything. Rows equal to or older than the
     mark are never loaded, so repeating a run adds nothing; the write commits as a
-    whole, so a failed run leaves the target as it was.
+    whole, so a failed run leaves the target as it was. ``mark_partition`` names a
+    date partition column that grows with ``ts_col``, so that finding the mark reads
+    only the newest partition.
     """
     spark = source.sparkSession
-    mark = high_water_mark(spark, target_path, ts_col)
+    mark = high_water_mark(spark, target_path, ts_col, mark_partition)
     batch = source if mark is None else source.where(F.col(ts_col) > ntz(mark))
     if partition_by:
         # One set of files per partition value, with busy dates split across tasks.

@@ -186,3 +186,18 @@ def test_check_report_counts_and_appends(spark):
     append_report(report, path)
     append_report(report, path)
     assert spark.read.parquet(path).count() == 4
+
+
+def test_high_water_mark_from_newest_partition(spark):
+    from funnelforge.operators.history import high_water_mark
+
+    path = scratch_location(spark, "partitioned_mark_test")
+    rows = [(1, datetime(2026, 3, 1, 23, 59)), (2, datetime(2026, 3, 2, 0, 1)), (3, datetime(2026, 3, 2, 7, 0))]
+    df = spark.createDataFrame(rows, "id int, ts timestamp_ntz").withColumn("d", F.to_date("ts"))
+    incremental_append(df, path, "ts", ["d"], "d")
+    assert high_water_mark(spark, path, "ts", "d") == datetime(2026, 3, 2, 7, 0)
+    assert high_water_mark(spark, path, "ts") == datetime(2026, 3, 2, 7, 0)
+    later = spark.createDataFrame([(4, datetime(2026, 3, 2, 7, 0)), (5, datetime(2026, 3, 3, 1, 0))],
+                                  "id int, ts timestamp_ntz").withColumn("d", F.to_date("ts"))
+    incremental_append(later, path, "ts", ["d"], "d")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 5]
