@@ -38,16 +38,18 @@ def _read_event_files(spark: SparkSession, source_dir: str, max_files_per_trigge
     return reader.parquet(source_dir)
 
 
-def _run_until_drained(stream: DataFrame, target_path: str, checkpoint_path: str) -> None:
-    query = (
+def _sink(stream: DataFrame, target_path: str, checkpoint_path: str):
+    return (
         stream.writeStream.format("parquet")
         .option("path", target_path)
         .option("checkpointLocation", checkpoint_path)
         .partitionBy("event_date")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+
+
+def _run_until_drained(stream: DataFrame, target_path: str, checkpoint_path: str) -> None:
+    query = _sink(stream, target_path, checkpoint_path).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -89,3 +91,26 @@ def dedup_funnel_stream(
     unique = drop_redelivered(events, "event_id", "event_ts_ist", delay)
     staged = stage_funnel_events(unique, settings).select(*STAGED_COLUMNS)
     _run_until_drained(staged, target_path, checkpoint_path)
+
+
+def start_funnel_stream(
+    spark: SparkSession,
+    source_dir: str,
+    target_path: str,
+    checkpoint_path: str,
+    every: str = "5 minutes",
+    deduplicate_within: str | None = None,
+    settings: Settings = DEFAULT,
+    max_files_per_trigger: int | None = None,
+):
+    """Start a long-running feed of the funnel events table and return its query handle.
+
+    A micro-batch runs every ``every``; with ``deduplicate_within`` (a delay such as
+    "7 days") redelivered copies are dropped as in ``dedup_funnel_stream``. Stopping
+    and restarting with the same checkpoint resumes without loss or repeats.
+    """
+    events = _read_event_files(spark, source_dir, max_files_per_trigger)
+    if deduplicate_within:
+        events = drop_redelivered(events, "event_id", "event_ts_ist", deduplicate_within)
+    staged = stage_funnel_events(events, settings).select(*STAGED_COLUMNS)
+    return _sink(staged, target_path, checkpoint_path).trigger(processingTime=every).start()

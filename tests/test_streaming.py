@@ -53,3 +53,20 @@ def test_stream_dedup_stores_each_event_once(spark):
     got = spark.read.parquet(target)
     assert got.count() == got.select("event_id").distinct().count()
     assert got.count() == stage_funnel_events(ev).select("event_id").distinct().count()
+
+
+def test_long_running_stream_can_be_stopped_and_resumed(spark):
+    from funnelforge.streaming import start_funnel_stream
+
+    ev, first, second = _drops(spark)
+    landing, target, progress = (scratch_location(spark, n) for n in ("landing", "target", "progress"))
+    first.write.parquet(landing)
+    query = start_funnel_stream(spark, landing, target, progress, every="1 second", deduplicate_within="7 days")
+    query.processAllAvailable()
+    query.stop()
+    second.write.mode("append").parquet(landing)
+    query = start_funnel_stream(spark, landing, target, progress, every="1 second", deduplicate_within="7 days")
+    query.processAllAvailable()
+    query.stop()
+    got = spark.read.parquet(target)
+    assert got.count() == stage_funnel_events(ev).select("event_id").distinct().count()
