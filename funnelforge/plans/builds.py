@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from funnelforge.operators.quality import Check, append_report, check_report
+from funnelforge.functions.rules import SUBSCRIPTION_COHORTS
+from funnelforge.operators.quality import (
+    Check, append_report, check_accepted_values, check_not_null, check_report, check_unique,
+)
 from funnelforge.plans import assessments as A
+from funnelforge.plans import funnel as F_
 from funnelforge.plans import marketing as M
 from funnelforge.plans import subscriptions as S
-from funnelforge.sources.io import load_source, publish_clustered, publish_table, scratch_location, shared_folder
+from funnelforge.sources.io import publish_clustered, publish_table, scratch_location, shared_folder
 
 BUILD_SCHEMA = T.StructType([T.StructField("mart", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -95,3 +99,70 @@ def subscriptions_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 def assessments_build_job(spark: SparkSession, root: str) -> DataFrame:
     return assessments_build(spark, root, scratch_location(spark, "assessment_marts"))
+
+
+# --- Publishing single marts with their declared checks ------------------------------------------
+
+
+def publish_mart(
+    spark: SparkSession,
+    frame: DataFrame,
+    out: str,
+    run_id: str,
+    distribute_by: str | None = None,
+    sort_by: tuple[str, ...] = (),
+    not_null: tuple[str, ...] = (),
+    unique: tuple[str, ...] = (),
+    accepted: dict[str, tuple[str, ...]] | None = None,
+) -> DataFrame:
+    """Replace the mart at ``out`` in full, run its declared column checks against the
+    stored rows (appending the report to ``out`` + ``_checks``) and return the stored mart."""
+    if distribute_by:
+        publish_clustered(frame, out, distribute_by, list(sort_by))
+    else:
+        publish_table(frame, out)
+    stored = spark.read.parquet(out)
+    checks = {f"not_null:{c}": Check(check_not_null(stored, c)) for c in not_null}
+    checks.update({f"unique:{c}": Check(check_unique(stored, c)) for c in unique})
+    checks.update(
+        {f"accepted_values:{c}": Check(check_accepted_values(stored, c, v)) for c, v in (accepted or {}).items()}
+    )
+    if checks:
+        append_report(check_report(spark, checks, run_id), f"{out}_checks")
+    return stored
+
+
+def _published(name: str, job, **layout):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        shared_folder(spark)
+        return publish_mart(spark, job(spark, root), scratch_location(spark, name), name, **layout)
+
+    run.__name__ = f"publish_{name}_job"
+    run.__doc__ = f"Build, store and check the {name.replace('_', ' ')} mart."
+    return run
+
+
+publish_monthly_funnel_job = _published(
+    "monthly_funnel", F_.monthly_funnel_job, not_null=("month", "step_1_app_opens"), unique=("month",)
+)
+publish_opportunity_mart_job = _published(
+    "opportunities", M.opportunity_mart_job, distribute_by="opportunity_id",
+    not_null=("opportunity_id",), unique=("opportunity_id",),
+)
+publish_assessment_monthly_job = _published(
+    "assessment_monthly", A.assessment_monthly_job, not_null=("month",), unique=("month",)
+)
+publish_section_performance_job = _published(
+    "section_performance", A.section_performance_job, not_null=("created_on_month", "section_title")
+)
+publish_student_engagement_job = _published(
+    "student_engagement", A.student_engagement_job, distribute_by="student_id", not_null=("student_id", "month")
+)
+publish_subscription_status_job = _published(
+    "subscription_status", S.subscription_status_job, distribute_by="app_user_id",
+    not_null=("app_user_id", "subscription_cohort", "trial_start_date"), unique=("app_user_id",),
+    accepted={"subscription_cohort": SUBSCRIPTION_COHORTS},
+)
+publish_subscription_cohorts_job = _published(
+    "subscription_cohorts", S.subscription_cohorts_job, not_null=("month", "total_trials"), unique=("month",)
+)
