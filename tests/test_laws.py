@@ -193,3 +193,15 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[2] and results[1] == results[3]
+
+
+def test_publish_mart_stores_rows_and_reports_declared_checks(spark):
+    from funnelforge.plans.builds import publish_mart
+
+    # Mart rows made up for the test: one month repeats and one month is missing.
+    frame = spark.createDataFrame([("2026-03", 1), ("2026-03", 2), (None, 3)], "month string, n int")
+    out = scratch_location(spark, "mart_publish_test")
+    stored = publish_mart(spark, frame, out, "run-x", not_null=("month",), unique=("month",))
+    assert sorted(stored.collect(), key=str) == sorted(frame.collect(), key=str)
+    report = {r.check_name: (r.failures, r.status) for r in spark.read.parquet(f"{out}_checks").collect()}
+    assert report == {"not_null:month": (1, "fail"), "unique:month": (1, "fail")}
