@@ -30,13 +30,21 @@ def _spread_key(key: Column, dtype: T.DataType, salt_cols: Sequence[str]) -> Col
 
 
 def left_join_spreading_nulls(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, salt_cols: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    salt_cols: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` with NULL-key rows spread out.
 
-    ``right_key`` must be a column name of ``right`` that does not occur in ``left``.
+    ``how`` may also be ``left_anti`` or ``left_semi``. ``right_key`` must be a
+    column name of ``right`` that does not occur in ``left``.
     """
+    if how not in ("left", "left_anti", "left_semi"):
+        raise ValueError(f"unsupported join type {how}")
     dtype = left.schema[left_key].dataType
     tagged = left.withColumn("_spread_key", _spread_key(F.col(left_key), dtype, salt_cols))
     cond = (tagged["_spread_key"] == right[right_key]) & tagged[left_key].isNotNull()
-    return tagged.join(right, cond, "left").drop("_spread_key")
+    return tagged.join(right, cond, how).drop("_spread_key")

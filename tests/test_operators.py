@@ -201,3 +201,13 @@ def test_high_water_mark_from_newest_partition(spark):
                                   "id int, ts timestamp_ntz").withColumn("d", F.to_date("ts"))
     incremental_append(later, path, "ts", ["d"], "d")
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 5]
+
+
+def test_anti_join_spreading_nulls_keeps_null_keys(spark):
+    from funnelforge.operators.joins import left_join_spreading_nulls
+
+    left = spark.createDataFrame([(i, None if i % 2 else f"u{i % 6}") for i in range(60)], "id int, k string")
+    right = spark.createDataFrame([("u0",), ("u4",)], "rk string")
+    got = sorted(r.id for r in left_join_spreading_nulls(left, right, "k", "rk", ["id"], how="left_anti").collect())
+    want = sorted(r.id for r in left.join(right, left["k"] == right["rk"], "left_anti").collect())
+    assert got == want
