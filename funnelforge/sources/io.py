@@ -53,6 +53,25 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove a path that this run wrote when the session's JVM ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def store_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    The stored table cuts the lineage and survives lost executors; it is removed
+    when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = scratch_location(spark, name)
+    df.write.parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a frame to SQL without storing it."""
     df.createOrReplaceTempView(name)
