@@ -21,7 +21,7 @@ SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_SLOTS = 16_384
 #: Documents whose positions one task sums up; larger sources are laid out in several buckets.
-BUCKET_DOCUMENTS = 20_000
+BUCKET_DOCUMENTS = 5_000
 SHUFFLE_ROUNDS = 12
 
 
@@ -88,7 +88,8 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
         "first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, F.lit(SHARD_SLOTS).cast("bigint")))
     )
     last = F.least(F.col("first") + SHARD_SLOTS, "slots") - 1
-    slots = runs.repartition("number", "first").withColumn("slot", F.explode(F.sequence("first", last)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "number", "first").withColumn("slot", F.explode(F.sequence("first", last)))
     slots = slots.withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
     block = _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("number"), F.col("pass"))
     return slots.select(
@@ -138,7 +139,8 @@ def mix_sources(
             (F.least(end, (F.col("block") + 1) * block_words) - begin).alias("end_word"),
         )
     )
-    mixed = _slots(targets, block_words).join(pieces, ["number", "block"])
+    # The slots come from a tiny table, whose size says nothing about theirs: never broadcast them.
+    mixed = _slots(targets, block_words).hint("merge").join(pieces, ["number", "block"])
     return numbered, mixed.select("shard", "pass", "block", "id", "first_word", "end_word")
 
 
