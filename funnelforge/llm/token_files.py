@@ -15,7 +15,9 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +31,24 @@ MAGIC = b"TOKS"
 #: Ids that a block gathers before it is written.
 BLOCK_IDS = 4_000_000
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
 #: For each control byte, how many bytes its four numbers have.
 _LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
 
 
 def encode_block(documents: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
-    used, index, times = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-times, kind="stable")
-    rank = np.empty(len(used), "<u4")
-    rank[order] = np.arange(len(used), dtype="<u4")
-    numbers = rank[index]
+    times = np.bincount(ids)
+    ranked = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]
+    rank = np.zeros(len(times), "<u4")
+    rank[ranked] = np.arange(len(ranked), dtype="<u4")
+    numbers = rank[ids]
     extra = (numbers >= 1 << 8).astype(np.uint8) + (numbers >= 1 << 16) + (numbers >= 1 << 24)
     padded = np.concatenate([extra, np.zeros(-len(extra) % 4, np.uint8)]).reshape(-1, 4)
     control = padded @ np.array([1, 4, 16, 64], np.uint8)
     data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    head = np.array([len(documents), len(ids), len(used), len(data)], "<u4")
-    parts = [head, documents.astype("<i8"), counts.astype("<u4"), used[order].astype("<u4"), control, data]
+    head = np.array([len(documents), len(ids), len(ranked), len(data)], "<u4")
+    parts = [head, documents.astype("<i8"), counts.astype("<u4"), ranked.astype("<u4"), control, data]
     return MAGIC + b"".join(part.tobytes() for part in parts)
 
 
@@ -76,6 +78,26 @@ def decode_blocks(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         yield numbers, counts, ranked[ranks]
 
 
+# Byte-level vocabularies write printable Latin-1 characters as themselves and the other
+# bytes, in order, as the characters from 256 on.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
+
+
+class _Tails(dict):
+    """Ids of the punctuation after a word."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, tail: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[tail] = found = self.encode(tail)
+        return found
+
+
 class TextEncoder(dict):
     """Encodes texts with a tokenizer file, remembering the ids of words.
 
@@ -92,6 +114,8 @@ class TextEncoder(dict):
         split = settings.get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not settings.get("normalizer")
         self.special = [token["content"] for token in settings.get("added_tokens", [])]
+        self.model = self.tokenizer.model
+        self.tails = _Tails(self._whole)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -99,9 +123,19 @@ class TextEncoder(dict):
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = found = None if not word or word.isspace() else self._whole(" " + word)
+        body = word.rstrip(".,;:!?")
+        if body.isalpha():
+            found = self[body] + self.tails[word[len(body) :]] if body != word else self._letters(word)
+        else:
+            found = self._whole(" " + word) if word and not word.isspace() else None
+        self[word] = found
         return found
 
+    def _letters(self, word: str) -> bytes:
+        """The ids of a space and letters, which the tokenizer never splits before its merges."""
+        symbols = (" " + word).encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
         first, *words = text.split(" ")
@@ -111,6 +145,12 @@ class TextEncoder(dict):
         return self._whole(first) + b"".join(pieces)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> TextEncoder:
+    """The worker's encoder, kept from one task to the next."""
+    return TextEncoder(path)
+
+
 def write_token_files(
     df: DataFrame, id_column: str, text_column: str, tokenizer: str, end_id: int, path: str
 ) -> None:
@@ -120,7 +160,7 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_of(tokenizer), np.array([end_id], "<u4").tobytes()
         numbers, parts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
