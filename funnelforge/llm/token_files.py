@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -84,21 +85,36 @@ _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
 
 
-class _Tails(dict):
-    """Ids of the punctuation after a word."""
+# Marks that form a token of their own after a word; an apostrophe may not.
+_MARKS = string.punctuation.replace("'", "")
 
-    def __init__(self, encode: Callable[[str], bytes]):
+
+class _KnownWords(dict):
+    """Ids of words that stand after ``before``, a space or nothing; None for white space after a space."""
+
+    def __init__(self, encoder: TextEncoder, before: str):
         super().__init__()
-        self.encode = encode
+        self.encoder, self.before = encoder, before
 
-    def __missing__(self, tail: str) -> bytes:
+    def __missing__(self, word: str) -> bytes | None:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[tail] = found = self.encode(tail)
+        plain = self.encoder.plain
+        body = word.rstrip(_MARKS)
+        head, _, rest = word.partition("\n")
+        if body.isalpha():
+            found = self[body] + plain[word[len(body) :]] if body != word else self.encoder.letters(self.before + word)
+        elif head and rest and not head[-1].isspace() and not rest[0].isspace():
+            found = self[head] + plain["\n"] + plain[rest]
+        elif self.before and (not word or word.isspace()):
+            found = None
+        else:
+            found = self.encoder.whole(self.before + word)
+        self[word] = found
         return found
 
 
-class TextEncoder(dict):
+class TextEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of words.
 
     A byte-level tokenizer never joins a word with the space after it, so a text may be
@@ -107,7 +123,6 @@ class TextEncoder(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
@@ -115,34 +130,23 @@ class TextEncoder(dict):
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not settings.get("normalizer")
         self.special = [token["content"] for token in settings.get("added_tokens", [])]
         self.model = self.tokenizer.model
-        self.tails = _Tails(self._whole)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.spaced, self.plain = _KnownWords(self, " "), _KnownWords(self, "")
 
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        body = word.rstrip(".,;:!?")
-        if body.isalpha():
-            found = self[body] + self.tails[word[len(body) :]] if body != word else self._letters(word)
-        else:
-            found = self._whole(" " + word) if word and not word.isspace() else None
-        self[word] = found
-        return found
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _letters(self, word: str) -> bytes:
-        """The ids of a space and letters, which the tokenizer never splits before its merges."""
-        symbols = (" " + word).encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+    def letters(self, text: str) -> bytes:
+        """The ids of letters, after a space or not, which the tokenizer never splits before its merges."""
+        symbols = text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
         return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
         first, *words = text.split(" ")
-        pieces = list(map(self.__getitem__, words)) if self.by_word else [None]
+        pieces = list(map(self.spaced.__getitem__, words)) if self.by_word else [None]
         if None in pieces or any(token in text for token in self.special):
-            return self._whole(text)
-        return self._whole(first) + b"".join(pieces)
+            return self.whole(text)
+        return self.plain[first] + b"".join(pieces)
 
 
 @lru_cache(maxsize=1)
