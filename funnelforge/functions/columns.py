@@ -14,7 +14,7 @@ COUNT_DECIMAL = "decimal(20,0)"
 def ntz(value: date | datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal (wall-clock time without zone)."""
     if isinstance(value, datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(value, date):
         text = value.strftime("%Y-%m-%d 00:00:00")
     else:
@@ -77,8 +77,11 @@ def safe_ratio(n: Column, d: Column, places: int = 2) -> Column:
 
 
 def rounded_mean(total: Column, count: Column, places: int) -> Column:
-    """Exact decimal mean from a sum and a count, rounded half-up, as a double."""
-    mean = total.cast("decimal(38,6)") / count.cast(COUNT_DECIMAL)
+    """Mean from a sum in hundredths and a count, rounded half-up once, as a double.
+
+    The operand types leave the quotient 15 decimals, so that it is not rounded before.
+    """
+    mean = total.cast("decimal(20,2)") / count.cast("decimal(12,0)")
     return F.when(count > 0, F.round(mean, places)).cast("double")
 
 

@@ -31,8 +31,8 @@ PERFORMANCE_UTM_SOURCES = (
 )
 # UTM source codes of brand partnerships.
 BRAND_PARTNERSHIP_UTM_SOURCES = ("COUPON", "Gpay", "IM", "Influencer Marketing", "Paytm", "Phonepe")
-# Lead sources that are organic when the UTM source is missing (the app's own code is added).
-ORGANIC_SOURCES_WITHOUT_UTM = ("ADMIN", "CHATBOT", "INTEL", "LEAP-ADMIN", "TEACHER", "wildfire")
+# Lead sources that are organic (the app's own code is added).
+ORGANIC_SOURCES = ("ADMIN", "CHATBOT", "INTEL", "LEAP-ADMIN", "TEACHER", "wildfire")
 # UTM source codes of owned organic channels.
 ORGANIC_UTM_SOURCES = ("ce-info", "ce-instagram", "ce-messenger", "email", "sms", "UAE_LOCAL", "whatsapp")
 
@@ -41,7 +41,7 @@ def channel_group(
     utm_source: Column, source: Column, detail_source: Column, referral: Column, own_app_source: str
 ) -> Column:
     """Channel group: Referrals, Performance, Brand Partnership, Organic or Others."""
-    organic_sources = ORGANIC_SOURCES_WITHOUT_UTM + (own_app_source,)
+    organic_sources = ORGANIC_SOURCES + (own_app_source,)
     return first_match(
         [
             (
@@ -54,8 +54,7 @@ def channel_group(
             (utm_source.isin(*PERFORMANCE_UTM_SOURCES), "Performance"),
             (utm_source.isin(*BRAND_PARTNERSHIP_UTM_SOURCES), "Brand Partnership"),
             (
-                (utm_source.isNull() & source.isin(*organic_sources))
-                | utm_source.isin(*ORGANIC_UTM_SOURCES),
+                utm_source.isNull() | source.isin(*organic_sources) | utm_source.isin(*ORGANIC_UTM_SOURCES),
                 "Organic",
             ),
         ],
@@ -63,6 +62,35 @@ def channel_group(
     )
 
 
+# Segments that follow from a UTM source alone, by channel group.
+REFERRAL_SEGMENTS = {
+    "Sales-Referral": "Sales-Referral", "Micro-Influencer": "Micro-Influencer", "Employee-referral": "Employee-referral",
+    "REFERRAL": "Parent-Referral", "referral": "Parent-Referral", "Campaign_referral": "Parent-Referral",
+}
+PERFORMANCE_SEGMENTS = {
+    "S_GDN": "Supply", "S_SEM": "Supply",
+    "appnext_int": "Affiliates", "cashlelo_int": "Affiliates", "d_affiliate_m": "Affiliates", "dc_apex": "Affiliates",
+    "dc_epsilon": "Affiliates", "dc_magixengage": "Affiliates", "playdigo_int": "Affiliates",
+    "Brainbout": "Brainbout", "Facebook Ads": "App Biddables", "googleadwords_int": "App Biddables",
+    "doubleclick_int": "App Programmatic",
+}
+PARTNERSHIP_SEGMENTS = {
+    "COUPON": "Scratch Cards", "Gpay": "Scratch Cards", "Paytm": "Scratch Cards", "Phonepe": "Scratch Cards",
+    "IM": "Influencer Marketing", "Influencer Marketing": "Influencer Marketing",
+}
+OWNED_MEDIA_SEGMENTS = {
+    "email": "Marcomm", "sms": "Marcomm", "whatsapp": "Marcomm",
+    "ce-info": "CE channels", "ce-instagram": "CE channels", "ce-messenger": "CE channels",
+}
+STAFF_SOURCE_SEGMENTS = {"ADMIN": "TEACHER", "INTEL": "TEACHER", "TEACHER": "TEACHER"}
+
+
+def _looked_up(code: Column, segments: dict[str, str]) -> Column:
+    """The segment of a code, or NULL for a code without one."""
+    table = F.create_map(*[F.lit(text) for pair in segments.items() for text in pair])
+    return F.when(code.isNotNull(), F.try_element_at(table, code))
+
+
 def channel_segment(
     group: Column,
     utm_source: Column,
@@ -71,65 +99,28 @@ def channel_segment(
     referral: Column,
     own_app_source: str,
 ) -> Column:
-    """Sub-segment within a channel group."""
-    referral_segment = first_match(
-        [
-            (referral.isNotNull(), "Referrals-V2"),
-            (detail_source.isin("referral-v2", "LA_REF"), "Referrals-V2"),
-            (utm_source == "Sales-Referral", "Sales-Referral"),
-            (utm_source == "Micro-Influencer", "Micro-Influencer"),
-            (utm_source == "Employee-referral", "Employee-referral"),
-            ((source == "Teacher-Referral") & utm_source.isNull(), "Teacher-Referral"),
-            (utm_source.isin("REFERRAL", "Campaign_referral", "referral"), "Parent-Referral"),
-            (source == "Parent-Referral", "Parent-Referral"),
-        ],
-        "Teacher-Referral",
-    )
-    organic_segment = first_match(
-        [
-            ((source == "wildfire") | (utm_source == "wildfire"), "Wildfire"),
-            (source == "CHATBOT", "Chatbot"),
-            (utm_source.isin("email", "sms", "whatsapp"), "Marcomm"),
-            (utm_source.isin("ce-messenger", "ce-info", "ce-instagram"), "CE channels"),
-            (source.isin("TEACHER", "INTEL", "ADMIN"), "TEACHER"),
-            (source == own_app_source, "App"),
-            (utm_source == "UAE_LOCAL", "UAE Local"),
-        ],
-        "website_organic",
-    )
-    performance_segment = first_match(
-        [
-            (utm_source.isin("S_GDN", "S_SEM"), "Supply"),
-            (
-                utm_source.isin(
-                    "d_affiliate_m", "dc_magixengage", "dc_apex", "dc_epsilon", "appnext_int",
-                    "cashlelo_int", "playdigo_int",
-                ),
-                "Affiliates",
-            ),
-            (utm_source == "Brainbout", "Brainbout"),
-            (utm_source.isin("SEM", "Facebook", "d_fb_m", "d_pmax_m", "quora", "tiktok"), "Biddables"),
-            (utm_source.isin("googleadwords_int", "Facebook Ads"), "App Biddables"),
-            (utm_source == "doubleclick_int", "App Programmatic"),
-        ],
-        "Biddables",
-    )
-    partnership_segment = first_match(
-        [
-            (utm_source.isin("Gpay", "COUPON", "Paytm", "Phonepe"), "Scratch Cards"),
-            (utm_source.isin("IM", "Influencer Marketing"), "Influencer Marketing"),
-        ],
-        "Brand Partnership",
-    )
-    return first_match(
-        [
-            (group == "Referrals", referral_segment),
-            (group == "Organic", organic_segment),
-            (group == "Performance", performance_segment),
-            (group == "Brand Partnership", partnership_segment),
-        ],
-        group,
-    )
+    """Sub-segment within a channel group; the group itself where it has none."""
+    own_segment = {
+        "Referrals": F.coalesce(
+            F.when(referral.isNotNull() | detail_source.isin("referral-v2", "LA_REF"), "Referrals-V2"),
+            _looked_up(utm_source, REFERRAL_SEGMENTS),
+            F.when(source == "Parent-Referral", "Parent-Referral"),
+            F.lit("Teacher-Referral"),
+        ),
+        # The source and the UTM source may disagree: the earlier lookup decides.
+        "Organic": F.coalesce(
+            _looked_up(source, {"wildfire": "Wildfire"}),
+            _looked_up(utm_source, {"wildfire": "Wildfire"}),
+            _looked_up(source, {"CHATBOT": "Chatbot"}),
+            _looked_up(utm_source, OWNED_MEDIA_SEGMENTS),
+            _looked_up(source, STAFF_SOURCE_SEGMENTS | {own_app_source: "App"}),
+            _looked_up(utm_source, {"UAE_LOCAL": "UAE Local"}),
+            F.lit("website_organic"),
+        ),
+        "Performance": F.coalesce(_looked_up(utm_source, PERFORMANCE_SEGMENTS), F.lit("Biddables")),
+        "Brand Partnership": F.coalesce(_looked_up(utm_source, PARTNERSHIP_SEGMENTS), F.lit("Brand Partnership")),
+    }
+    return first_match([(group == name, segment) for name, segment in own_segment.items()], group)
 
 
 # --- Landing page category -------------------------------------------------------------
@@ -343,7 +334,6 @@ def voluntary_churn(cancel_reason: Column) -> Column:
 
 # --- Assessments -----------------------------------------------------------------------
 
-SECTION_STATES = ("COMPLETED", "IN_PROGRESS", "NOT_STARTED", "LOCKED")
 
 
 def section_status(score: Column, node_state: Column) -> Column:

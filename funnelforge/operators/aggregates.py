@@ -58,8 +58,3 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_co
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) > 1)
     )
-
-
-def distinct_keys(df: DataFrame, cols: Sequence[str], where: Column | None = None) -> DataFrame:
-    src = df if where is None else df.where(where)
-    return src.select(*cols).distinct()

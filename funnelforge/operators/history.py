@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,27 +26,21 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _newest_partition_value(table: DataFrame, column: str) -> str | None:
-    """Greatest value of a date or text partition column, read from the file paths."""
-    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
-    values = {m.group(1) for f in table.inputFiles() for m in [pattern.search(f)] if m}
-    return max(values) if values else None
-
-
 def high_water_mark(spark: SparkSession, path: str, ts_col: str, newest_partition: str | None = None):
     """Greatest ``ts_col`` of the table at ``path``; None when it is absent or empty.
 
     With ``newest_partition`` (a date partition column that never decreases as
-    ``ts_col`` grows, such as the event date) only the newest partition is scanned.
+    ``ts_col`` grows, such as the event date) only the newest partition is searched,
+    and the whole table where that partition has no times.
     """
     if not _table_exists(spark, path):
         return None
     table = spark.read.parquet(path)
     if newest_partition is not None:
-        value = _newest_partition_value(table, newest_partition)
-        if value is None:
-            return None
-        table = table.where(F.col(newest_partition) == F.lit(value).cast(table.schema[newest_partition].dataType))
+        newest = table.agg(F.max(newest_partition)).first()[0]
+        mark = table.where(F.col(newest_partition) == F.lit(newest)).agg(F.max(ts_col)).first()[0]
+        if mark is not None:
+            return mark
     return table.agg(F.max(ts_col)).first()[0]
 
 
@@ -182,7 +175,3 @@ def delete_insert(
     kept = target.where(F.col(key).isNotNull())
     kept = kept.join(drop, kept[key] == drop["_del_key"], "left_anti")
     return kept.unionByName(inserts.select(*target.columns))
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])

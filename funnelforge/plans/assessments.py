@@ -213,16 +213,13 @@ def student_test_totals(status: DataFrame) -> DataFrame:
     )
 
 
-def student_lifetime(status: DataFrame, students: DataFrame | None = None) -> DataFrame:
+def student_lifetime(status: DataFrame, students: DataFrame) -> DataFrame:
     """Per student: region (ROW when the directory lacks the student) and lifetime test counts."""
     totals = student_test_totals(status).where(F.col("student_id").isNotNull())
-    if students is None:
-        with_region = totals.withColumn("region", F.lit("ROW"))
-    else:
-        regions = students.select("student_id", F.col("region").alias("_region"))
-        with_region = totals.join(regions, "student_id", "left").withColumn(
-            "region", F.coalesce(F.col("_region"), F.lit("ROW"))
-        )
+    regions = students.select("student_id", F.col("region").alias("_region"))
+    with_region = totals.join(regions, "student_id", "left").withColumn(
+        "region", F.coalesce(F.col("_region"), F.lit("ROW"))
+    )
     return with_region.select("student_id", "region", "count_mft_assigned", "mft_completed")
 
 
@@ -334,9 +331,13 @@ def student_test_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return student_test_totals(student_test_status_job(spark, root))
 
 
+def staged_students_job(spark: SparkSession, root: str) -> DataFrame:
+    return stage_students(load_source(spark, root, "students"))
+
+
 def student_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lifetime counts; the store holds no student directory, so every region is ROW."""
-    return student_lifetime(student_test_status_job(spark, root))
+    """Lifetime counts with the region of the student directory."""
+    return student_lifetime(student_test_status_job(spark, root), staged_students_job(spark, root))
 
 
 def net_adoption_job(spark: SparkSession, root: str) -> DataFrame:
@@ -516,9 +517,14 @@ SCORED_UNFINISHED_SECTIONS_SQL = (
     "WHERE section_score IS NOT NULL AND (section_status IS NULL OR section_status <> 'COMPLETED')"
 )
 
+STAGED_STUDENTS_SQL = """
+SELECT id AS student_id, country_code, CASE country_code WHEN 1 THEN 'NAM' WHEN 91 THEN 'ISC' ELSE 'ROW' END AS region
+FROM students
+"""
+
 STUDENT_LIFETIME_SQL = f"""
-SELECT student_id, 'ROW' AS region, count_mft_assigned, mft_completed
-FROM ({STUDENT_TEST_TOTALS_SQL}) WHERE student_id IS NOT NULL
+SELECT student_id, coalesce(region, 'ROW') AS region, count_mft_assigned, mft_completed
+FROM ({STUDENT_TEST_TOTALS_SQL}) LEFT JOIN ({STAGED_STUDENTS_SQL}) USING (student_id) WHERE student_id IS NOT NULL
 """
 
 NET_ADOPTION_SQL = f"""

@@ -156,8 +156,8 @@ SELECT prospectid AS lead_id, modifiedon AS updated_at_utc, prospectstage AS sta
                            'Facebook Ads', 'googleadwords_int', 'playdigo_int', 'quora', 'S_GDN', 'S_SEM', 'SEM',
                            'tiktok') THEN 'Performance'
     WHEN mx_utm_source IN ('COUPON', 'Gpay', 'IM', 'Influencer Marketing', 'Paytm', 'Phonepe') THEN 'Brand Partnership'
-    WHEN (mx_utm_source IS NULL AND source IN ('ADMIN', 'CHATBOT', 'INTEL', 'LEAP-ADMIN', 'TEACHER', 'wildfire',
-                                               'NUMBERNEST_APP'))
+    WHEN mx_utm_source IS NULL
+         OR source IN ('ADMIN', 'CHATBOT', 'INTEL', 'LEAP-ADMIN', 'TEACHER', 'wildfire', 'NUMBERNEST_APP')
          OR mx_utm_source IN ('ce-info', 'ce-instagram', 'ce-messenger', 'email', 'sms', 'UAE_LOCAL', 'whatsapp')
       THEN 'Organic'
     ELSE 'Others' END AS channel_ref,

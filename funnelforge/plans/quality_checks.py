@@ -15,7 +15,7 @@ from funnelforge.plans import assessments as A
 from funnelforge.plans import funnel as FN
 from funnelforge.plans import marketing as M
 from funnelforge.plans import subscriptions as S
-from funnelforge.sources.io import load_source, scratch_location
+from funnelforge.sources.io import load_source, scratch_location, store_scratch
 
 # Freshness limits in hours (warn, error) and the load-time column of each source.
 FRESHNESS_RULES = {
@@ -49,14 +49,14 @@ def source_freshness_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every published model, built once as a lazy frame over the stored sources."""
-    opps = M.opportunities_full_job(spark, root)
-    payments = M.payments_full_job(spark, root)
-    clean = S.clean_subscription_events_job(spark, root)
-    lifecycle = S.subscription_lifecycle(clean)
+    """Every published model; those that others build on are stored once and read back."""
+    opps = store_scratch(M.opportunities_full_job(spark, root), "opportunities")
+    payments = store_scratch(M.payments_full_job(spark, root), "payments")
+    clean = store_scratch(S.clean_subscription_events_job(spark, root), "subscription-events")
+    lifecycle = store_scratch(S.subscription_lifecycle(clean), "lifecycles")
     status = S.subscription_status(lifecycle)
-    detail = A.section_detail_job(spark, root)
-    test_status = A.student_test_status(detail)
+    detail = store_scratch(A.section_detail_job(spark, root), "sections")
+    test_status = store_scratch(A.student_test_status(detail), "tests")
     return {
         "opportunities_enriched": opps,
         "payments_enriched": payments,
@@ -125,9 +125,9 @@ def all_checks(spark: SparkSession, root: str) -> dict[str, Check]:
     """Every error-severity data check over the models built from the stored sources."""
     leads = M.lead_mart_job(spark, root)
     staged_payments = M.staged_payments_full_job(spark, root)
-    lifecycle = S.lifecycle_job(spark, root)
-    detail = A.section_detail_job(spark, root)
-    status = A.student_test_status(detail)
+    lifecycle = store_scratch(S.lifecycle_job(spark, root), "lifecycles")
+    detail = store_scratch(A.section_detail_job(spark, root), "sections")
+    status = store_scratch(A.student_test_status(detail), "tests")
     frames = {
         "check_lead_has_channel": M.check_lead_has_channel(leads),
         "check_single_first_payment": M.check_single_first_payment(staged_payments),

@@ -3,19 +3,15 @@
 from funnelforge.sources.schemas import SCHEMAS
 from funnelforge.sources.io import (
     load_source,
-    load_sources,
     publish_clustered,
     publish_table,
-    publish_view,
     scratch_location,
 )
 
 __all__ = [
     "SCHEMAS",
     "load_source",
-    "load_sources",
     "publish_clustered",
     "publish_table",
-    "publish_view",
     "scratch_location",
 ]

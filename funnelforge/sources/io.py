@@ -22,10 +22,6 @@ def load_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def load_sources(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: load_source(spark, root, name) for name in names}
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -72,12 +68,6 @@ def store_scratch(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a frame to SQL without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the table at ``path`` in full and return the rows written."""
     out = df.hint("rebalance", *partition_by) if partition_by else df

@@ -88,8 +88,8 @@ def dedup_funnel_stream(
     must cover the source's redelivery and lateness.
     """
     events = _read_event_files(spark, source_dir, max_files_per_trigger)
-    unique = drop_redelivered(events, "event_id", "event_ts_ist", delay)
-    staged = stage_funnel_events(unique, settings).select(*STAGED_COLUMNS)
+    staged = stage_funnel_events(events, settings)
+    staged = drop_redelivered(staged, "event_id", "event_ts_ist", delay).select(*STAGED_COLUMNS)
     _run_until_drained(staged, target_path, checkpoint_path)
 
 
@@ -110,7 +110,8 @@ def start_funnel_stream(
     and restarting with the same checkpoint resumes without loss or repeats.
     """
     events = _read_event_files(spark, source_dir, max_files_per_trigger)
+    staged = stage_funnel_events(events, settings)
     if deduplicate_within:
-        events = drop_redelivered(events, "event_id", "event_ts_ist", deduplicate_within)
-    staged = stage_funnel_events(events, settings).select(*STAGED_COLUMNS)
+        staged = drop_redelivered(staged, "event_id", "event_ts_ist", deduplicate_within)
+    staged = staged.select(*STAGED_COLUMNS)
     return _sink(staged, target_path, checkpoint_path).trigger(processingTime=every).start()

@@ -211,3 +211,21 @@ def test_anti_join_spreading_nulls_keeps_null_keys(spark):
     got = sorted(r.id for r in left_join_spreading_nulls(left, right, "k", "rk", ["id"], how="left_anti").collect())
     want = sorted(r.id for r in left.join(right, left["k"] == right["rk"], "left_anti").collect())
     assert got == want
+
+
+def test_repeated_load_of_fractional_seconds_adds_nothing(spark):
+    path = scratch_location(spark, "fractional_mark_test")
+    rows = [(1, datetime(2026, 3, 1, 9, 0, 0, 250_000)), (2, datetime(2026, 3, 1, 9, 0, 0, 750_001))]
+    df = spark.createDataFrame(rows, "id int, ts timestamp_ntz")
+    for _ in range(3):
+        incremental_append(df, path, "ts")
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_newest_partition_without_times_keeps_the_mark(spark):
+    path = scratch_location(spark, "timeless_partition_test")
+    rows = [(1, datetime(2026, 3, 1, 9, 0), "2026-03-01"), (2, None, "2026-03-02"), (3, None, None)]
+    df = spark.createDataFrame(rows, "id int, ts timestamp_ntz, d string").withColumn("d", F.to_date("d"))
+    incremental_append(df, path, "ts", ["d"], "d")
+    incremental_append(df, path, "ts", ["d"], "d")
+    assert spark.read.parquet(path).count() == 3

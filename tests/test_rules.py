@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelforge.functions import rules as R
-from funnelforge.functions.columns import digits_to_int, safe_percent
+from funnelforge.functions.columns import digits_to_int, rounded_mean, safe_percent
 
 
 def values(spark, rows, schema, expr):
@@ -19,7 +19,7 @@ def test_channel_group_order_and_case(spark):
             ("x", None, None, "")]
     got = values(spark, rows, "u string, s string, d string, r string",
                  R.channel_group(F.col("u"), F.col("s"), F.col("d"), F.col("r"), "NUMBERNEST_APP"))
-    assert got == ["Referrals", "Performance", "Others", "Others", "Organic", "Referrals", "Organic",
+    assert got == ["Referrals", "Performance", "Others", "Organic", "Organic", "Referrals", "Organic",
                    "Brand Partnership", "Referrals", "Referrals"]
 
 
@@ -77,3 +77,31 @@ def test_opportunity_channel_and_regions(spark):
 def test_safe_percent_rounds_half_up(spark, n, d, expected):
     got = values(spark, [(n, d)], "n long, d long", safe_percent(F.col("n"), F.col("d")))
     assert got == [expected]
+
+
+def test_each_organic_condition_is_enough(spark):
+    rows = [(None, "x"), ("x", "CHATBOT"), ("sms", "x"), ("x", "x")]
+    expr = R.channel_group(F.col("u"), F.col("s"), F.lit(None), F.lit(None), "NUMBERNEST_APP")
+    assert values(spark, rows, "u string, s string", expr) == ["Organic", "Organic", "Organic", "Others"]
+
+
+def test_every_segment(spark):
+    cases = [
+        ("Referrals", None, None, "LA_REF", "Referrals-V2"), ("Referrals", "Sales-Referral", None, None, "Sales-Referral"),
+        ("Referrals", "Campaign_referral", None, None, "Parent-Referral"),
+        ("Referrals", None, "Parent-Referral", None, "Parent-Referral"),
+        ("Organic", "wildfire", "CHATBOT", None, "Wildfire"), ("Organic", "email", "CHATBOT", None, "Chatbot"),
+        ("Organic", "email", "ADMIN", None, "Marcomm"), ("Organic", "ce-info", None, None, "CE channels"),
+        ("Organic", "UAE_LOCAL", "INTEL", None, "TEACHER"), ("Organic", "UAE_LOCAL", None, None, "UAE Local"),
+        ("Performance", "S_SEM", None, None, "Supply"), ("Performance", "dc_apex", None, None, "Affiliates"),
+        ("Performance", "tiktok", None, None, "Biddables"), ("Performance", "Facebook Ads", None, None, "App Biddables"),
+        ("Brand Partnership", "Gpay", None, None, "Scratch Cards"), ("Brand Partnership", "x", None, None, "Brand Partnership"),
+    ]
+    expr = R.channel_segment(F.col("g"), F.col("u"), F.col("s"), F.col("d"), F.lit(None), "NUMBERNEST_APP")
+    got = values(spark, [c[:4] for c in cases], "g string, u string, s string, d string", expr)
+    assert got == [c[4] for c in cases]
+
+
+def test_mean_is_rounded_once(spark):
+    total = F.lit("12500.12").cast("decimal(18,2)")
+    assert values(spark, [(100_001,)], "n bigint", rounded_mean(total, F.col("n"), 2)) == [0.12]
