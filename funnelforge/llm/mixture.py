@@ -149,14 +149,18 @@ def mixed_texts(df: DataFrame, id_column: str, text_column: str, mixed: DataFram
     ranges = F.array_sort(F.collect_list(F.struct("first_word", "end_word"))).alias("ranges")
     taken = mixed.groupBy(F.col("id").alias("taken_id"), "pass").agg(ranges)
     spaced = F.regexp_extract_all(F.col(text_column), F.lit(SPACED_WORD), F.lit(0))
-    parts = F.transform(
-        "ranges",
-        lambda r: F.array_join(
-            F.slice("spaced", (r["first_word"] + 1).cast("int"), (r["end_word"] - r["first_word"]).cast("int")), ""
-        ),
-    )
-    joined = df.join(taken, F.col(id_column) == F.col("taken_id")).withColumn("spaced", spaced)
-    return joined.withColumn(text_column, F.array_join(parts, "")).select(*df.columns)
+
+    def cut(words: Column) -> Column:
+        def part(r: Column) -> Column:
+            length = (r["end_word"] - r["first_word"]).cast("int")
+            return F.array_join(F.slice(words, (r["first_word"] + 1).cast("int"), length), "")
+
+        return F.array_join(F.transform("ranges", part), "")
+
+    # As a lambda's argument, the array of words is made once for each text, not for each range.
+    texts = F.transform(F.array(spaced), cut)
+    joined = df.join(taken, F.col(id_column) == F.col("taken_id"))
+    return joined.withColumn(text_column, texts[0]).select(*df.columns)
 
 
 def source_mixture_job(spark: SparkSession, root: str) -> DataFrame:
