@@ -29,6 +29,8 @@ from funnelforge.sources.io import store_scratch
 
 #: Shingles that one task compares at a time; sets of larger clusters are cut into parts.
 TASK_SHINGLES = 2_000_000
+#: Ids that are sent to every executor at most; more are shuffled.
+BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -165,6 +167,11 @@ def _compare_clusters(words: int, percent: int):
     return compare
 
 
+def _broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for a broadcast join unless it has too many of them."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def near_duplicate_components(df: DataFrame, id_column: str, text_column: str, words: int, percent: int) -> DataFrame:
     """(id, n_shingles, component_id) of every text, the component being the smallest id linked with it.
 
@@ -180,10 +187,12 @@ def near_duplicate_components(df: DataFrame, id_column: str, text_column: str, w
         ),
         "shingle-blocks",
     )
-    classes = store_scratch(
-        index.where("same is not null").groupBy("same").agg(F.min("id").alias("id")), "equal-sets"
-    )
-    postings = index.join(classes.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key"))
+    sets = index.where("same is not null").select("id", "same")
+    classes = store_scratch(sets.groupBy("same").agg(F.min("id").alias("id")), "equal-sets")
+    copies = store_scratch(sets.join(classes.select("id"), "id", "left_anti").select("id"), "copies")
+    distinct = index.join(_broadcast_if_small(copies), "id", "left_anti")
+    # One shuffle by key serves both the aggregation and the join that follows.
+    postings = distinct.select("id", F.explode("keys").alias("key")).repartition("key")
     heads = postings.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
     clusters = connected_components(
         postings.join(heads.select("key", "head"), "key").where("id > head").select("id", "head")
@@ -220,6 +229,7 @@ def _link_within_clusters(texts: DataFrame, index: DataFrame, clusters: DataFram
             F.greatest(part, "other").alias("high_part"),
         )
     )
+    placed = _broadcast_if_small(store_scratch(placed, "cluster-tasks"))
     return (
         texts.join(placed, "id")
         .groupBy("task", "low_part", "high_part")
