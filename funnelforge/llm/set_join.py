@@ -28,7 +28,7 @@ from funnelforge.llm.word_hashes import mix, shingle_set
 from funnelforge.sources.io import store_scratch
 
 #: Shingles that one task compares at a time; sets of larger clusters are cut into parts.
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 4_000_000
 #: Ids that are sent to every executor at most; more are shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -93,7 +93,8 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     sizes, count = sizes[order], len(sets)
     values, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    owners = np.repeat(np.arange(count), sizes)[np.argsort(codes, kind="stable")]
+    codes = codes.astype(np.int32)
+    owners = np.repeat(np.arange(count, dtype=np.int32), sizes)[np.argsort(codes, kind="stable")]
     lists = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(values)))])
     group = np.arange(count)
     marked = np.zeros(len(values), dtype=bool)
