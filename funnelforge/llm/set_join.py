@@ -1,21 +1,22 @@
 """Near-duplicate texts: an exact Jaccard self-join of word-shingle sets.
 
 1. Texts with equal sets form a class; its smallest id stands for it from then on.
-2. Each set is laid out in hash order and cut into so many blocks by position that two
-   sets over the threshold must agree in a whole block. An index list holds the sets that
-   share one block, so a set skips every list but the few that can hold a partner, and a
-   shingle that very many texts share makes no long list by itself.
-3. Sets that share lists, directly or through others, form a cluster. Clusters are packed
+2. All sets are ordered alike, by how common a shingle is in the whole corpus, rarest first.
+   Two sets over the threshold then share a shingle near the front of both, so only the
+   front of a set goes into the index lists. What many texts share, such as a common
+   passage, stands at the back and links nobody.
+3. An index list has two blocks by position. The smaller of two partners is always in the
+   leading block, so a list without one is skipped. Partners share a twentieth of their
+   shingles in such lists, so a set that is found in fewer is skipped as well.
+4. Sets that share lists, directly or through others, form a cluster. Clusters are packed
    into tasks of bounded size; a larger one is cut into parts and every two parts meet.
-4. Within a cluster, the overlaps of a set with all others are derived from those of a
+5. Within a cluster, the overlaps of a set with all others are derived from those of a
    similar set by reading only the index lists of the shingles in which the two differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,61 +30,28 @@ from funnelforge.sources.io import store_scratch
 
 #: Shingles that one task compares at a time; sets of larger clusters are cut into parts.
 TASK_SHINGLES = 4_000_000
+#: Counters for how common shingles are, as a power of two; shingles that share one count together.
+COUNTER_BITS = 18
+#: Times that sets found in too few index lists are left out of them; each time shortens the lists.
+SKIPPING_PASSES = 2
 #: Ids that are sent to every executor at most; more are shuffled.
 BROADCAST_ROWS = 500_000
 
 
-@dataclass(frozen=True)
-class Band:
-    """A range of set sizes whose sets are cut into the same number of blocks."""
+def counters_of(shingles: np.ndarray) -> np.ndarray:
+    """The number of each shingle's counter."""
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    number: int
-    largest: int
-    blocks: int
 
+def front_lengths(size: int, percent: int) -> tuple[int, int, int]:
+    """How many of a set's rarest shingles to list, and how many of them each partner shares at least.
 
-def most_differing(a: int, b: int, percent: int) -> int:
-    """The most shingles in which sets of these sizes differ while they reach the threshold."""
-    return (a + b) * (100 - percent) // (100 + percent)
-
-
-@lru_cache(maxsize=100_000)
-def bands_of(size: int, percent: int) -> tuple[Band, ...]:
-    """The bands of a set's possible partners of at least its own size."""
-    if percent < 70:
-        raise ValueError("sets under 70 % similarity share no whole block often enough")
-    bands, number, largest = [], 0, 0
-    while largest < size * 100 // percent:
-        number, smallest, largest = number + 1, largest + 1, largest + 1 + largest // 2
-        if largest >= size and smallest <= size * 100 // percent:
-            need = most_differing(largest, largest, percent) + 1
-            empty = need * np.exp(-smallest / need)
-            bands.append(Band(number, largest, need + int(empty + 2 * np.sqrt(empty)) if need > 1 else 1))
-    return tuple(bands)
-
-
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the index lists of a set; two sets over the threshold share one, unless they are equal.
-
-    At most ``most_differing`` blocks differ between partners. If a set has more blocks with
-    shingles than that, one of them is equal in both. If not, the set is laid out again by
-    another hash. Of two partners, the one that is done first has this guarantee for both.
+    The first length is for partners of at least the set's own size, the second for all.
+    Each holds one shared shingle by itself and one more for every further place.
     """
-    size, keys = len(shingles), []
-    for band in bands_of(size, percent):
-        differing = most_differing(size, min(band.largest, size * 100 // percent), percent)
-        if not differing:
-            continue
-        layout, filled = 0, 0
-        while filled <= differing:
-            placed = np.sort(mix(shingles + np.uint64(layout))) if layout else shingles
-            blocks = ((placed >> np.uint64(32)) * np.uint64(band.blocks)) >> np.uint64(32)
-            starts = np.flatnonzero(np.diff(blocks, prepend=np.uint64(band.blocks)))
-            content = np.add.reduceat(mix(placed ^ np.uint64(0x5851F42D4C957F2D)), starts)
-            place = (blocks[starts] << np.uint64(16)) + np.uint64((band.number << 8) + layout)
-            keys.append(mix(content ^ mix(place + np.uint64(1))))
-            layout, filled = layout + 1, len(starts)
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    smallest = -(-percent * size // 100)
+    leading = size + (-2 * percent * size // (100 + percent)) + 1
+    return leading + size // 20, size - smallest + 1 + size // 20, 1 + smallest // 20
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -132,24 +100,51 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return result
 
 
-def _index_rows(words: int, percent: int):
+def _count_shingles(words: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, counters_of(shingle_set(text.as_py(), words)), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "texts"])
+
+    return count
+
+
+def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
+    """For each counter, its rank by the number of texts with its shingles; the table's size is fixed."""
+    counts = texts.select("text").mapInArrow(_count_shingles(words), "counter bigint, texts bigint")
+    totals = counts.groupBy("counter").agg(F.sum("texts").alias("texts")).toPandas()
+    table = np.zeros(1 << COUNTER_BITS, np.int64)
+    table[totals["counter"].to_numpy(np.int64)] = totals["texts"].to_numpy(np.int64)
+    return np.unique(table, return_inverse=True)[1].astype(np.int32)
+
+
+def _index_rows(words: int, percent: int, ranks: np.ndarray):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, leading, shared, keys = [], [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
                 digests.append(f"{mix(shingles).sum():x}:{mix(~shingles).sum():x}" if len(shingles) else None)
-                keys.append(block_keys(shingles, percent).view(np.int64))
+                lead, front, least = front_lengths(len(shingles), percent)
+                leading.append(lead)
+                shared.append(least)
+                rarest = np.argsort(ranks[counters_of(shingles)], kind="stable")[:front]
+                keys.append(shingles[rarest].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.string()),
+                    pa.array(leading, pa.int32()),
+                    pa.array(shared, pa.int32()),
                     pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.zeros(0, np.int64)])),
                 ],
-                ["id", "n_shingles", "same", "keys"],
+                ["id", "n_shingles", "same", "leading", "shared", "keys"],
             )
 
     return index
@@ -184,20 +179,25 @@ def near_duplicate_components(df: DataFrame, id_column: str, text_column: str, w
     texts = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     index = store_scratch(
         texts.mapInArrow(
-            _index_rows(words, percent), "id bigint, n_shingles bigint, same string, keys array<bigint>"
+            _index_rows(words, percent, shingle_ranks(texts, words)),
+            "id bigint, n_shingles bigint, same string, leading int, shared int, keys array<bigint>",
         ),
-        "shingle-blocks",
+        "rarest-shingles",
     )
     sets = index.where("same is not null").select("id", "same")
     classes = store_scratch(sets.groupBy("same").agg(F.min("id").alias("id")), "equal-sets")
     copies = store_scratch(sets.join(classes.select("id"), "id", "left_anti").select("id"), "copies")
     distinct = index.join(_broadcast_if_small(copies), "id", "left_anti")
     # One shuffle by key serves both the aggregation and the join that follows.
-    postings = distinct.select("id", F.explode("keys").alias("key")).repartition("key")
-    heads = postings.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    clusters = connected_components(
-        postings.join(heads.select("key", "head"), "key").where("id > head").select("id", "head")
+    postings = distinct.select("id", "leading", "shared", F.posexplode("keys").alias("place", "key")).select(
+        "key", "id", "shared", (F.col("place") < F.col("leading")).alias("leads")
     )
+    for _ in range(SKIPPING_PASSES):
+        lists = _useful_lists(postings)
+        found = lists.groupBy("id").agg(F.count("*").alias("lists"), F.first("shared").alias("shared"))
+        found = store_scratch(found.where("lists >= shared").select("id"), "found-often")
+        postings = lists.drop("head").join(_broadcast_if_small(found), "id", "left_semi")
+    clusters = connected_components(_useful_lists(postings).where("id <> head").select("id", "head"))
     linked = connected_components(_link_within_clusters(texts, index, clusters, words, percent))
     return (
         index.select("id", "n_shingles", "same")
@@ -208,6 +208,17 @@ def near_duplicate_components(df: DataFrame, id_column: str, text_column: str, w
     )
 
 
+def _useful_lists(postings: DataFrame) -> DataFrame:
+    """The index lists that can hold partners, each with one set of its leading block as its head."""
+    # One shuffle by key serves both the aggregation and the join.
+    postings = postings.repartition("key")
+    heads = postings.groupBy("key").agg(
+        F.min(F.when(F.col("leads"), F.col("id"))).alias("head"), F.min("id").alias("first"), F.max("id").alias("last")
+    )
+    heads = heads.where("head is not null and first < last").select("key", "head")
+    return store_scratch(postings.join(heads, "key"), "index-lists")
+
+
 def _link_within_clusters(texts: DataFrame, index: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (id, linked) that connect what the threshold connects, found cluster by cluster."""
     heads = clusters.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct()
