@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelforge.functions.rules import SUBSCRIPTION_COHORTS
 from funnelforge.operators.quality import (
@@ -145,3 +146,52 @@ def quality_report(spark: SparkSession, root: str, run_id: str, results_path: st
 
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(spark, root, "r1", scratch_location(spark, "check_results"))
+
+
+#: Values that each column of the lead mart may hold.
+LEAD_MART_VALUES = {
+    "channel": (
+        "Referrals", "Perf_google_brand", "Perf_google_other", "Perf_meta", "Perf_others", "Organic Content",
+        "Organic Intent", "Organic Brand", "Organic Non-Content", "Others", "TEACHER", "Perf_google",
+    ),
+    "region": ("India", "US", "ROW"),
+    "crm_source": ("LSQ", "Superleap"),
+}
+
+
+def lead_declared_checks(mart: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Missing ids, repeated ids and unlisted values of the lead mart and the enriched legacy leads.
+
+    One row per check, but one per value where a column holds values outside its list.
+    Repeated ids and missing service ids only warn.
+    """
+    results = []
+    for model, df, columns in (
+        ("mart_leads", mart, ("lead_id", "channel", "parent_service_id")),
+        ("leads_enriched", enriched, ("lead_id", "channel_ref")),
+    ):
+        missing = not_null_summary(model, df, columns).withColumn("check_name", F.lit("not_null"))
+        repeated = unique_summary(model, df, "lead_id").withColumn("check_name", F.lit("unique"))
+        results += [missing, repeated]
+    counted = union_all(results).withColumn("value", F.lit(None).cast("string"))
+    columns = ["model", "column", "check_name", "value", "failures"]
+    listed = []
+    for column, values in LEAD_MART_VALUES.items():
+        check = F.broadcast(mart.sparkSession.createDataFrame([("mart_leads", column)], "model string, column string"))
+        bad = accepted_values_summary("mart_leads", mart, column, values).select("value", "rows")
+        listed.append(
+            check.join(bad, F.lit(True), "left").select(
+                "model", "column", F.lit("accepted_values").alias("check_name"), "value",
+                F.coalesce("rows", F.lit(0)).cast("long").alias("failures"),
+            )
+        )
+    warns = (F.col("check_name") == "unique") | (F.col("column") == "parent_service_id")
+    status = F.when(F.col("failures") == 0, "pass").when(warns, "warn").otherwise("fail")
+    return union_all([counted.select(columns), *listed]).withColumn("status", status)
+
+
+def lead_declared_checks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both lead models are built once and stored for all of their checks."""
+    enriched = store_scratch(M.enriched_leads_job(spark, root), "leads")
+    mart = store_scratch(M.lead_mart(enriched, M.opportunities_full_job(spark, root)), "lead-mart")
+    return lead_declared_checks(mart, enriched)
