@@ -2,11 +2,13 @@
 
 ``run`` applies the stages to the ``documents`` table of a folder. Each stage's result is
 stored in the shared folder and read back, so that a lost executor repeats one stage only.
+The token files are the product and stay when the session ends; the other tables do not.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from funnelforge.llm.mixture import mix_sources, mixed_texts
 from funnelforge.llm.quality import LEAST_SCORE, held_out, keep_good_texts, train_quality_model
 from funnelforge.llm.set_join import near_duplicate_components
 from funnelforge.llm.token_files import stored_tokens
-from funnelforge.sources.io import store_scratch
+from funnelforge.sources.io import new_location, shared_folder, store_scratch
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -50,9 +52,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mixed_texts(docs, "doc_id", "text", mixed).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and list every text's place in them."""
-    return stored_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_OF_TEXT)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token files to a new folder in ``folder`` or the shared one, and list every text's file and place."""
+    path = new_location(folder or shared_folder(spark), "token-files")
+    return stored_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_OF_TEXT, path)
 
 
 STAGES = [
@@ -64,9 +67,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder; the result names the token files, which are kept.
+
+    They are in a new folder below ``folder``, or below the session's shared folder.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    for name, stage in (dict(STAGES) | {"token_files": partial(write_tokens, folder=folder)}).items():
         docs = store_scratch(stage(spark, docs, sf_dir), name)
     return docs

@@ -216,22 +216,32 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(decode, "file string, id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
-def stored_tokens(df: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Write the documents' ids to files in the shared folder and list each document as read back from them."""
+def stored_tokens(df: DataFrame, tokenizer: str, end_id: int, path: str) -> DataFrame:
+    """Write the documents' ids to files in the new folder ``path`` and list each document as read back from them.
+
+    (doc_id, start, n_tokens, ids_crc32, file, file_start): ``start`` counts the ids before
+    the document in all files, ``file_start`` those in its own. The files stay.
+    """
     spark = df.sparkSession
-    path = scratch_location(spark, "token-files")
     write_token_files(df, "doc_id", "text", tokenizer, end_id, path)
-    delete_at_exit(spark, path)
     found = store_scratch(read_token_files(spark, path), "token-index")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     files = files.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
     return found.join(files, "file").select(
-        F.col("id").alias("doc_id"), (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
+        F.col("id").alias("doc_id"),
+        (F.col("start") + F.col("offset")).alias("start"),
+        "n_tokens",
+        "ids_crc32",
+        "file",
+        F.col("start").alias("file_start"),
     )
 
 
 def document_tokens_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in the token files, with a checksum of its ids."""
+    """Every document's place in the token files, with a checksum of its ids. The files last as long as the session."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
-    return stored_tokens(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    path = scratch_location(spark, "token-files")
+    places = stored_tokens(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2, path)
+    delete_at_exit(spark, path)
+    return places.drop("file", "file_start")

@@ -44,9 +44,14 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def new_location(folder: str, name: str) -> str:
+    """A new, unused location in a folder."""
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new, unused location for a table this run writes."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return new_location(shared_folder(spark), name)
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:

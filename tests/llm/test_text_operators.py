@@ -172,7 +172,7 @@ def test_tokens_round_trip(spark):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 2]
         want[doc_id] = (start, len(ids), token_files.zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
-    got = token_files.stored_tokens(texts(spark, rows), path, 2)
+    got = token_files.stored_tokens(texts(spark, rows), path, 2, scratch_location(spark, "tokens-test"))
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in got.collect()} == want
     ids = np.array([5, 70_000, 5, 1 << 20, 5, 0])
     numbers, counts, back = next(token_files.decode_blocks(token_files.encode_block(np.array([-3]), np.array([6]), ids) + b"\n"))
@@ -200,7 +200,8 @@ def test_empty_tables(spark):
     assert secret_scan.scan_texts(none, "doc_id", "text", secret_scan.BASE_RULES).count() == 0
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(none, items, "doc_id", "text", "item_id", "text", 0.8).count() == 0
-    assert token_files.stored_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2).count() == 0
+    path = scratch_location(spark, "empty-tokens")
+    assert token_files.stored_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2, path).count() == 0
     sized, mixed = mixture.mix_sources(none, "doc_id", "id", "text")
     assert sized.count() == mixed.count() == 0
     vectors = spark.createDataFrame([], "vec_id long, vector array<double>")
