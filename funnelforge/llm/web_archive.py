@@ -103,12 +103,11 @@ def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def write_archives(df: DataFrame, id_column: str, url_column: str, text_column: str, least_bytes: int, path: str) -> None:
-    """Archive every row: its text in UTF-8 as the payload, NULL as an empty one.
+    """Archive every row in the new folder ``path``: its text in UTF-8 as the payload, NULL as an empty one.
 
     Among equal payloads of at least ``least_bytes`` bytes, the row with the largest
     integer id holds the payload and the others refer to it.
     """
-    spark = df.sparkSession
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(text_column), F.lit(""))
     rows = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(url_column).alias("url"), payload.alias("text"))
@@ -131,7 +130,6 @@ def write_archives(df: DataFrame, id_column: str, url_column: str, text_column:
 
     frames = rows.join(revisits, "id", "left").select("id", "url", "text", "refers_to").mapInArrow(archive, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", RECORD_END).text(path)
-    delete_at_exit(spark, path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -169,9 +167,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every web page and list the records as read back from the files."""
+    """Archive every web page and list the records as read back from the files, which last as long as the session."""
     path = scratch_location(spark, "web-archive")
     write_archives(spark.read.parquet(f"{root}/pages.parquet"), "page_id", "url", "html", 0, path)
+    delete_at_exit(spark, path)
     return read_archives(spark, path).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

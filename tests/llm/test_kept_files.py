@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 
 from funnelforge.llm.token_files import decode_blocks
+from funnelforge.llm.web_archive import read_records
 
 ROOT = Path(__file__).parents[2]
 
@@ -43,3 +44,16 @@ corpus_pipeline.run(spark, folder, folder + "/kept").toPandas().to_json(folder +
         ids = np.concatenate([ids for _, _, ids in decode_blocks(file.read_bytes())])
         own = ids[place["file_start"] :][: place["n_tokens"]]
         assert zlib.crc32(own.astype("<u4").tobytes()) == place["ids_crc32"]
+
+
+def test_archives_are_kept(tmp_path):
+    in_own_session(
+        """
+from funnelforge.llm.web_archive import write_archives
+pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{i}</p>") for i in range(20)], "page_id long, url string, html string")
+write_archives(pages, "page_id", "url", "html", 0, folder + "/archives")
+""",
+        tmp_path,
+    )
+    records = [fields for file in (tmp_path / "archives").glob("part-*") for fields, _ in read_records(file.read_bytes())]
+    assert sorted(fields["WARC-Target-URI"] for fields in records) == sorted(f"http://h/{i}" for i in range(20))
