@@ -51,15 +51,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most_
     )
 
 
-def _permuted(index: Column, count: Column, *seed: Column) -> Column:
-    """A pseudorandom permutation of 0 .. count - 1: rounds of swapping pairs or not, by a hash of the pair."""
+def _permuted(index: Column, count: Column, *seed: Column, back: bool = False) -> Column:
+    """A pseudorandom permutation of 0 .. count - 1: rounds of swapping pairs or not, by a hash of the pair.
+
+    Each round undoes itself, so the rounds in reverse lead ``back``.
+    """
 
     def swap_or_not(at: Column, turn: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(turn, *seed), count) - at, count)
         swap = F.xxhash64(F.greatest(at, partner), turn, *seed) % 2 == 0
         return F.when(swap, partner).otherwise(at)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), index, swap_or_not)
+    first, last = (SHUFFLE_ROUNDS, 1) if back else (1, SHUFFLE_ROUNDS)
+    return F.aggregate(F.sequence(F.lit(first), F.lit(last)), index, swap_or_not)
 
 
 def _positions(sized: DataFrame) -> DataFrame:
@@ -77,12 +81,25 @@ def _positions(sized: DataFrame) -> DataFrame:
 
 
 def _slots(targets: DataFrame, block_words: int) -> DataFrame:
-    """(shard, number, pass, block): which block of which source fills each slot."""
+    """(shard, number, pass, block, words): which block of which source fills each slot, and how many words it gives.
+
+    A source's last slot is cut where the target is reached.
+    """
+    # NULL for empty sources: Spark may compute these columns before it drops such rows.
+    size, words = F.nullif(F.col("source_size"), F.lit(0)), F.round("target").cast("bigint")
     counted = targets.where("source_size > 0").select(
         "number",
-        F.ceil(F.col("source_size") / block_words).alias("blocks"),
-        F.round(F.col("target") / block_words).cast("bigint").alias("slots"),
+        F.ceil(size / block_words).alias("blocks"),
+        F.floor(words / size).alias("passes"),
+        (words % size).alias("rest"),
+        ((size - 1) % block_words + 1).alias("short"),
     )
+    # ``end`` is the target as a place in the slots, were all blocks full: the source's last block
+    # may be short, and leaves a gap in each full pass and, if the rest goes beyond it, in the last one.
+    short_slot = _permuted(F.col("blocks") - 1, F.col("blocks"), F.col("number"), F.col("passes"), back=True)
+    gap = F.when(F.col("rest") > short_slot * block_words + F.col("short"), block_words - F.col("short")).otherwise(0)
+    counted = counted.withColumn("end", F.col("passes") * F.col("blocks") * block_words + F.col("rest") + gap)
+    counted = counted.select("number", "blocks", "end", F.ceil(F.col("end") / block_words).alias("slots"))
     shards = 1 + (counted.agg(F.sum("slots")).first()[0] or 0) // SHARD_SLOTS
     runs = counted.where("slots > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, F.lit(SHARD_SLOTS).cast("bigint")))
@@ -93,7 +110,11 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
     slots = slots.withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
     block = _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("number"), F.col("pass"))
     return slots.select(
-        F.pmod(F.xxhash64("number", "slot"), F.lit(shards)).alias("shard"), "number", "pass", block.alias("block")
+        F.pmod(F.xxhash64("number", "slot"), F.lit(shards)).alias("shard"),
+        "number",
+        "pass",
+        block.alias("block"),
+        F.least(F.lit(block_words), F.col("end") - F.col("slot") * block_words).alias("words"),
     )
 
 
@@ -137,11 +158,13 @@ def mix_sources(
             "id",
             (F.greatest(begin, F.col("block") * block_words) - begin).alias("first_word"),
             (F.least(end, (F.col("block") + 1) * block_words) - begin).alias("end_word"),
+            (F.col("block") * block_words - begin).alias("block_word"),
         )
     )
     # The slots come from a tiny table, whose size says nothing about theirs: never broadcast them.
     mixed = _slots(targets, block_words).hint("merge").join(pieces, ["number", "block"])
-    return numbered, mixed.select("shard", "pass", "block", "id", "first_word", "end_word")
+    mixed = mixed.withColumn("end_word", F.least("end_word", F.col("block_word") + F.col("words")))
+    return numbered, mixed.where("first_word < end_word").select("shard", "pass", "block", "id", "first_word", "end_word")
 
 
 def mixed_texts(df: DataFrame, id_column: str, text_column: str, mixed: DataFrame) -> DataFrame:

@@ -117,12 +117,23 @@ def test_mixture_reaches_its_targets(spark):
     assert len(documents) == 102 and all(n <= 2 * documents[i].size for i, n in taken.items())
     for number in {r.number for r in documents.values()}:
         own = [r for r in documents.values() if r.number == number]
-        assert abs(sum(taken.get(r.id, 0) for r in own) - own[0].target) <= 32
+        assert abs(sum(taken.get(r.id, 0) for r in own) - own[0].target) <= 0.5
     assert sum({r.number: r.target for r in documents.values()}.values()) == pytest.approx(1.5 * sum(r.size for r in documents.values()))
     words = mixture.mixed_texts(df, "doc_id", "text", mixed).select("text").collect()
     assert sum(len(r.text.split()) for r in words) == sum(taken.values())
 
 
+def test_small_sources_reach_their_targets(spark):
+    sizes = {"a": [65], "b": [9, 11], "c": [700, 31], "d": [64], "e": [1], "f": [150, 3, 40]}
+    rows = [(s, prose(n, n)) for s, own in sizes.items() for n in own]
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, text string")
+    for share in (0.4, 1.1, 1.5):
+        sized, mixed = mixture.mix_sources(df, "doc_id", "source", "text", share=share)
+        taken = mixed.groupBy("id").agg(F.sum(F.expr("end_word - first_word")).alias("n"))
+        own = sized.join(taken, "id", "left").groupBy("number", "target").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+        assert all(abs(r.n - r.target) <= 0.5 for r in own.collect())
+
+
 def test_classifiers_on_held_out_texts():
     def sample(seed):
         good = [prose(seed + i, 40) for i in range(150)]
