@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, with DataFrame operations only.
 
-Texts are read as lower-case runs of letters and digits. Windows of 3, 7 or 15 words get
-a SimHash each; an item uses the largest size that is sure to fit between its changes.
+Texts are read as lower-case runs of letters and digits; in scripts without spaces between
+words, each letter is a word. Windows of 3, 7 or 15 words get a SimHash each; an item uses the largest size that is sure to fit between its changes.
 Documents are cut into overlapping windows at half their width, items at every word, so
 any occurrence holds an aligned pair. Fingerprints are cut into four blocks: two that
 differ in at most three bits agree in one block, so a lookup by block misses none of them.
@@ -21,6 +21,11 @@ from funnelforge.sources.io import store_scratch
 
 SHINGLE_WORDS = 5
 RADIUS = 3
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters, by their blocks.
+UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+    r"\uF900-\uFAFF\uFF66-\uFF9D\x{20000}-\x{3FFFF}]"
+)
 #: Above this many entries the index of item windows is shuffled instead of broadcast.
 BROADCAST_ROWS = 500_000
 
@@ -63,7 +68,8 @@ WINDOW_SIZES = [WindowSize(2, 5, 9), WindowSize(3, 10, 32), WindowSize(4, 33, 1
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def _with_hashes(df: DataFrame) -> DataFrame:

@@ -108,6 +108,19 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     }
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    # Random characters, made up for the test.
+    def letters(seed, first, count):
+        return "".join(chr(first + random.Random(seed * 1000 + i).randrange(40)) for i in range(count))
+
+    starts = {1: 0x4E00, 2: 0x3042, 3: 0x0E01, 4: 0x20000}
+    benchmark = spark.createDataFrame([(i, letters(i, at, 40)) for i, at in starts.items()], "item_id long, text string")
+    rows = [(i, f"{letters(i + 10, at, 25)}{letters(i, at, 40)}{letters(i + 20, at, 30)}") for i, at in starts.items()]
+    rows += [(i + 10, letters(i + 30, at, 90)) for i, at in starts.items()]
+    found = decontaminate.find_leaks(texts(spark, rows), benchmark, "doc_id", "text", "item_id", "text", 0.8)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in starts}
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, prose(i, 50 + i), "a" if i < 60 else "b" if i < 80 else None) for i in range(100)] + [(200, None, "c"), (201, " ", "a")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
