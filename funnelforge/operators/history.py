@@ -1,8 +1,9 @@
 """Stored-state operators: high-water-mark appends, type-2 history, delete-insert, as-of lookup.
 
 Plain Parquet tables cannot be merged into or overwritten while being read, so the
-history and delete-insert steps are pure functions whose result the caller writes
-to a new location.
+snapshot and delete-insert steps are pure functions whose result goes to a new
+location. A stored history holds a version of its table for each run: all open
+versions of the keys, and only those that this run closed.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from funnelforge.functions.columns import ntz
+from funnelforge.sources.io import complete_versions, new_version
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -33,7 +35,7 @@ def high_water_mark(spark: SparkSession, path: str, ts_col: str, newest_partitio
     ``ts_col`` grows, such as the event date) only the newest partition is searched,
     and the whole table where that partition has no times.
     """
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         return None
     table = spark.read.parquet(path)
     if newest_partition is not None:
@@ -128,6 +130,33 @@ def snapshot_scd2(
     return closed.unionByName(touched)
 
 
+def update_history(current: DataFrame, path: str, key: str, tracked: Sequence[str], at: datetime) -> None:
+    """Apply the current state of each key to the history stored at ``path``, as ``snapshot_scd2`` does.
+
+    Only open versions are read and written again. Versions closed by earlier runs stay
+    in the files of those runs.
+    """
+    spark = current.sparkSession
+    runs = complete_versions(spark, path)
+    before = read_history(spark, path).where(F.col("valid_to").isNull()) if runs else None
+    changed = snapshot_scd2(before, current, key, tracked, at)
+    state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed").alias("state")
+    changed.select("*", state).write.partitionBy("state").parquet(new_version(spark, path))
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All versions of a stored history: the open ones of its last run, and those closed by any run."""
+    runs = complete_versions(spark, path)
+    if not runs:
+        raise FileNotFoundError(f"no stored history at {path}")
+    parts = [f"{runs[-1]}/state=open", *(f"{run}/state=closed" for run in runs)]
+    # A run without changes, or without rows, has no folder for them.
+    stored = [part for part in parts if table_exists(spark, part)]
+    if not stored:
+        return spark.read.parquet(runs[-1])
+    return spark.read.parquet(*stored)
+
+
 def version_as_of(
     history: DataFrame,
     probes: DataFrame,

@@ -18,7 +18,9 @@ from funnelforge.plans import assessments as A
 from funnelforge.plans import funnel as F_
 from funnelforge.plans import marketing as M
 from funnelforge.plans import subscriptions as S
-from funnelforge.sources.io import publish_clustered, publish_table, scratch_location, shared_folder
+from funnelforge.sources.io import (
+    publish_clustered, publish_table, read_table, scratch_location, shared_folder, store_scratch,
+)
 
 BUILD_SCHEMA = T.StructType([T.StructField("mart", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -27,19 +29,24 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, BUILD_SCHEMA)
 
 
+def publish_leads(spark: SparkSession, root: str, opportunities: DataFrame, out: str) -> int:
+    """Replace the lead mart under ``out`` and return its rows."""
+    leads = M.lead_mart(M.enriched_leads_job(spark, root), opportunities)
+    return publish_clustered(leads, f"{out}/leads", "lead_id", ["created_date"])
+
+
 def marketing_build(spark: SparkSession, root: str, out: str, run_id: str = "marketing") -> DataFrame:
     """Stage, enrich and replace the lead, opportunity and payment marts under ``out``."""
-    opps = M.opportunities_full_job(spark, root)
-    leads = M.lead_mart(M.enriched_leads_job(spark, root), opps)
-    n_leads = publish_clustered(leads, f"{out}/leads", "lead_id", ["created_date"])
-    stored_leads = spark.read.parquet(f"{out}/leads")
+    opps = store_scratch(M.opportunities_full_job(spark, root), "opportunities")
+    n_leads = publish_leads(spark, root, opps, out)
+    stored_leads = read_table(spark, f"{out}/leads")
 
     n_opps = publish_clustered(M.opportunity_mart(opps), f"{out}/opportunities", "opportunity_id")
 
     staged = M.staged_payments_full_job(spark, root).checkpoint()
     payments = M.payment_mart(M.enrich_payments(staged), stored_leads)
     n_pay = publish_clustered(payments, f"{out}/payments", "payment_id", ["paid_date"])
-    stored_payments = spark.read.parquet(f"{out}/payments")
+    stored_payments = read_table(spark, f"{out}/payments")
 
     checks = {
         "check_lead_has_channel": Check(M.check_lead_has_channel(stored_leads)),
@@ -58,10 +65,10 @@ def subscriptions_build(
 
     Reads the lead mart published at ``leads_path``, so it runs after the marketing build.
     """
-    leads = spark.read.parquet(leads_path)
+    leads = read_table(spark, leads_path)
     lifecycle = S.subscription_lifecycle(S.clean_subscription_events_job(spark, root)).checkpoint()
     status = S.subscription_status(lifecycle)
-    subscribers = S.published_subscriber_mart(status, S.subscriber_lead_attribution(status, leads))
+    subscribers = S.with_lead_attribution(status, leads)
     n_status = publish_clustered(subscribers, f"{out}/subscription_status", "app_user_id")
     n_cohorts = publish_table(S.subscription_cohorts(status), f"{out}/subscription_cohorts")
     checks = {name: Check(frame) for name, frame in S.lifecycle_checks(lifecycle).items()}
@@ -93,7 +100,7 @@ def marketing_build_job(spark: SparkSession, root: str) -> DataFrame:
 def subscriptions_build_job(spark: SparkSession, root: str) -> DataFrame:
     shared_folder(spark)
     marketing_out = scratch_location(spark, "marketing_marts")
-    marketing_build(spark, root, marketing_out)
+    publish_leads(spark, root, M.opportunities_full_job(spark, root), marketing_out)
     return subscriptions_build(spark, root, f"{marketing_out}/leads", scratch_location(spark, "subscription_marts"))
 
 
@@ -121,7 +128,7 @@ def publish_mart(
         publish_clustered(frame, out, distribute_by, list(sort_by))
     else:
         publish_table(frame, out)
-    stored = spark.read.parquet(out)
+    stored = read_table(spark, out)
     checks = {f"not_null:{c}": Check(check_not_null(stored, c)) for c in not_null}
     checks.update({f"unique:{c}": Check(check_unique(stored, c)) for c in unique})
     checks.update(

@@ -106,7 +106,14 @@ def with_funnel_step(staged: DataFrame) -> DataFrame:
     return staged.withColumn("step", step).withColumn("actor", actor)
 
 
-def _with_rates(wide: DataFrame) -> DataFrame:
+def funnel_by_month(per_step: DataFrame) -> DataFrame:
+    """From (event_month, step, n) rows to one row per month with the count of each step and the rates."""
+    wide = per_step.groupBy(F.col("event_month").alias("month")).agg(
+        *[
+            F.coalesce(F.max(F.when(F.col("step") == i, F.col("n"))), F.lit(0)).cast("long").alias(name)
+            for i, name in enumerate(STEP_COLUMNS, start=1)
+        ]
+    )
     first = F.col(STEP_COLUMNS[0])
     return wide.select(
         "month",
@@ -119,13 +126,7 @@ def monthly_funnel(staged: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     """Per month, distinct guests or users at each step and five rates against step 1."""
     stepped = with_funnel_step(exclude_test_campaign(staged, settings))
     per_step = stepped.groupBy("event_month", "step").agg(F.countDistinct("actor").alias("n"))
-    wide = per_step.groupBy(F.col("event_month").alias("month")).agg(
-        *[
-            F.coalesce(F.max(F.when(F.col("step") == i, F.col("n"))), F.lit(0)).cast("long").alias(name)
-            for i, name in enumerate(STEP_COLUMNS, start=1)
-        ]
-    )
-    return _with_rates(wide)
+    return funnel_by_month(per_step)
 
 
 def monthly_funnel_approx(staged: DataFrame, settings: Settings = DEFAULT, rsd: float = 0.01) -> DataFrame:
@@ -138,13 +139,7 @@ def monthly_funnel_approx(staged: DataFrame, settings: Settings = DEFAULT, rsd:
     """
     stepped = with_funnel_step(exclude_test_campaign(staged, settings))
     per_step = stepped.groupBy("event_month", "step").agg(F.approx_count_distinct("actor", rsd).alias("n"))
-    wide = per_step.groupBy(F.col("event_month").alias("month")).agg(
-        *[
-            F.coalesce(F.max(F.when(F.col("step") == i, F.col("n"))), F.lit(0)).cast("long").alias(name)
-            for i, name in enumerate(STEP_COLUMNS, start=1)
-        ]
-    )
-    return _with_rates(wide)
+    return funnel_by_month(per_step)
 
 
 def daily_funnel_steps(staged: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

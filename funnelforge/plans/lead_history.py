@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from funnelforge.functions.columns import ntz
 from funnelforge.functions.rules import channel_group
 from funnelforge.operators.dedup import latest_per_key
-from funnelforge.operators.history import snapshot_scd2, version_as_of
+from funnelforge.operators.history import snapshot_scd2, update_history, version_as_of
 from funnelforge.settings import DEFAULT, Settings
 from funnelforge.sources.io import load_source, scratch_location
 
@@ -69,6 +69,11 @@ def apply_snapshot(
     return spark.read.parquet(target)
 
 
+def update_lead_history(leads: DataFrame, at: datetime, path: str, settings: Settings = DEFAULT) -> None:
+    """Apply the current state of all leads to the history stored at ``path``, valid from ``at`` where it differs."""
+    update_history(latest_lead_rows(leads, settings=settings), path, "lead_id", TRACKED, at)
+
+
 def month_starts(first: datetime, last: datetime) -> list[datetime]:
     """First days of the months from ``first`` to ``last`` inclusive."""
     out, y, m = [], first.year, first.month

@@ -5,6 +5,7 @@ from funnelforge.sources.io import (
     load_source,
     publish_clustered,
     publish_table,
+    read_table,
     scratch_location,
 )
 
@@ -13,5 +14,6 @@ __all__ = [
     "load_source",
     "publish_clustered",
     "publish_table",
+    "read_table",
     "scratch_location",
 ]

@@ -3,13 +3,18 @@
 Paths are always arguments. Intermediate tables that a job writes for itself go
 under the session's shared checkpoint folder (``spark.checkpoint.dir``), never a
 machine-local temporary folder, so that they survive the loss of an executor.
+
+A published table is a folder with one subfolder for each version. Spark marks a
+version complete when its write ends, and readers take the newest complete one, so a
+write that fails leaves the table as it was. Earlier versions stay for those who still
+read them; leave their removal to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +78,41 @@ def store_scratch(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def _versions(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """The version folders of a table, oldest first, and whether each is complete."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    files = Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(Path(path)):
+        return []
+    names = sorted(name for f in files.listStatus(Path(path)) if (name := f.getPath().getName()).startswith("version-"))
+    return [(f"{path}/{name}", files.exists(Path(f"{path}/{name}/_SUCCESS"))) for name in names]
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a published table, oldest first."""
+    return [version for version, complete in _versions(spark, path) if complete]
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for a table's next version; those of failed writes are not used again."""
+    versions = _versions(spark, path)
+    number = int(versions[-1][0].rsplit("-", 1)[1]) + 1 if versions else 1
+    return f"{path}/version-{number:09d}"
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    versions = complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no published table at {path}")
+    return spark.read.parquet(versions[-1])
+
+
+def publish_table(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` in full and return the rows written."""
-    out = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    version = new_version(df.sparkSession, path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version).count()
 
 
 def publish_clustered(
@@ -104,5 +136,4 @@ def publish_clustered(
         out = df.hint("rebalance", distribute_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return publish_table(out, path)
