@@ -7,6 +7,9 @@ any occurrence holds an aligned pair. Fingerprints are cut into four blocks: two
 differ in at most three bits agree in one block, so a lookup by block misses none of them.
 Each hit is then settled by the weighted Jaccard similarity of all five-word shingles,
 which weigh as often as they occur.
+
+The index of item windows goes to every executor, in parts of bounded size if the benchmark
+is large, so that neither texts nor windows are shuffled to find the hits.
 """
 
 from __future__ import annotations
@@ -26,8 +29,8 @@ UNSPACED = (
     r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
     r"\uF900-\uFAFF\uFF66-\uFF9D\x{20000}-\x{3FFFF}]"
 )
-#: Above this many entries the index of item windows is shuffled instead of broadcast.
-BROADCAST_ROWS = 500_000
+#: Entries of the item index that are sent to every executor at a time.
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -112,8 +115,9 @@ def find_leaks(
 ) -> DataFrame:
     """(doc_id, item_id, start_word, similarity) of each item that a document holds, at its best place.
 
-    Items of fewer than five words, NULL texts among them, are too short to prove a leak
-    and match nothing. Repeated items are each reported.
+    An item of fewer than five words proves no leak inside a longer text: only documents
+    that consist of it alone are found. Items and documents without words, those with a NULL
+    text among them, match nothing. Repeated items are each reported.
     """
     items = store_scratch(
         items.select(F.col(item_id).alias("item_id"), _words(F.col(item_text)).alias("words")), "benchmark-words"
@@ -123,8 +127,8 @@ def find_leaks(
         size for size in WINDOW_SIZES
         if not index.where(F.shiftright("key", 18) == size.bits).isEmpty()
     ] or WINDOW_SIZES[:1]
-    if index.count() <= BROADCAST_ROWS:
-        index = F.broadcast(index)
+    parts = max(1, -(-index.count() // BROADCAST_ROWS))
+    part = F.pmod(F.xxhash64("item_id", "at", "key"), F.lit(parts))
 
     start, n = F.col("start"), F.col("n")
     texts = _with_hashes(documents.select(F.col(doc_id).alias("doc_id"), _words(F.col(doc_text)).alias("words")))
@@ -143,13 +147,16 @@ def find_leaks(
         F.lit(None).cast("bigint"),
     )
     place = F.greatest(start - F.col("at"), F.lit(0))
-    hits = (
-        windows.join(index, "key")
-        .where(F.bit_count(own_print.bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "item_id", place.alias("start_word"), F.slice("words", place + 1, F.col("length")).alias("passage"))
-        .groupBy("doc_id", "item_id", "start_word")
-        .agg(F.first("passage").alias("passage"))
+    hits = reduce(
+        DataFrame.union,
+        [
+            windows.join(F.broadcast(index.where(part == number)), "key")
+            .where(F.bit_count(own_print.bitwiseXOR(F.col("item_print"))) <= RADIUS)
+            .select("doc_id", "item_id", place.alias("start_word"), F.slice("words", place + 1, F.col("length")).alias("passage"))
+            for number in range(parts)
+        ],
     )
+    hits = hits.groupBy("doc_id", "item_id", "start_word").agg(F.first("passage").alias("passage"))
     wanted = _shingle_counts(items, "words").toDF("item_id", "item_total", "shingle", "item_count")
     shared = F.sum(F.least("count", "item_count"))
     compared = (
@@ -160,9 +167,14 @@ def find_leaks(
         .where(F.col("similarity") >= similarity)
     )
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("before"))).alias("best")
-    return compared.groupBy("doc_id", "item_id").agg(best).select(
+    found = compared.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), F.col("best.similarity").alias("similarity")
     )
+    short = F.size("words").between(1, SHINGLE_WORDS - 1)
+    if items.where(short).isEmpty():
+        return found
+    copies = texts.where(short).select("doc_id", "words").join(items.where(short), "words")
+    return found.union(copies.select("doc_id", "item_id", F.lit(0).alias("start_word"), F.lit(1.0).alias("similarity")))
 
 
 def benchmark_leaks_job(spark: SparkSession, root: str) -> DataFrame:
