@@ -168,10 +168,17 @@ def mix_sources(
 
 
 def mixed_texts(df: DataFrame, id_column: str, text_column: str, mixed: DataFrame) -> DataFrame:
-    """The rows of ``df`` as the mix takes them: one for each pass that takes words of it, with just those words."""
+    """The rows of ``df`` as the mix takes them: one for each pass that takes words of it, with just those words.
+
+    Rows are dealt out by output shard, a row to the shard that its first words are drawn for,
+    so that each stored part holds the sources in about the mix's proportions.
+    """
     ranges = F.array_sort(F.collect_list(F.struct("first_word", "end_word"))).alias("ranges")
-    taken = mixed.groupBy(F.col("id").alias("taken_id"), "pass").agg(ranges)
-    spaced = F.regexp_extract_all(F.col(text_column), F.lit(SPACED_WORD), F.lit(0))
+    shard = F.min_by("shard", "first_word").alias("shard")
+    taken = mixed.groupBy("id", "pass").agg(ranges, shard)
+    # Inside a structure, the columns of the table can't clash with those of the mix.
+    row = F.col("row")
+    spaced = F.regexp_extract_all(row.getField(text_column), F.lit(SPACED_WORD), F.lit(0))
 
     def cut(words: Column) -> Column:
         def part(r: Column) -> Column:
@@ -182,8 +189,10 @@ def mixed_texts(df: DataFrame, id_column: str, text_column: str, mixed: DataFram
 
     # As a lambda's argument, the array of words is made once for each text, not for each range.
     texts = F.transform(F.array(spaced), cut)
-    joined = df.join(taken, F.col(id_column) == F.col("taken_id"))
-    return joined.withColumn(text_column, texts[0]).select(*df.columns)
+    rows = df.select(F.struct("*").alias("row"))
+    joined = rows.join(taken, row.getField(id_column) == F.col("id"))
+    columns = [(texts[0] if c == text_column else row.getField(c)).alias(c) for c in df.columns]
+    return joined.select("shard", F.struct(*columns).alias("row")).repartition("shard").select("row.*")
 
 
 def source_mixture_job(spark: SparkSession, root: str) -> DataFrame:
