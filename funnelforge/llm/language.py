@@ -7,7 +7,6 @@ gets the mean over all its windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,7 +25,6 @@ WINDOWS_PER_TEXT = 3
 EPOCHS = 8
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 64
 
 
@@ -140,7 +138,7 @@ def identify_languages(df: DataFrame, id_column: str, text_column: str, network:
             found, scores = [], []
             for text in batch.column(1):
                 text = text.as_py()
-                if network is None or not text or not _LETTER.search(text):
+                if network is None or not text or not any(map(str.isalpha, text)):
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,8 +77,10 @@ class SecretScanner:
                     if at >= free[rule]:
                         self._extend(data, at + 1, rule, free, found)
         found.sort()
-        if len(data) != len(text or ""):
-            found = [(len(data[:a].decode()), len(data[:b].decode()), rule) for a, b, rule in found]
+        if found and len(data) != len(text):
+            # How many code points begin before each byte.
+            before = np.append(0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))
+            found = [(int(before[a]), int(before[b]), rule) for a, b, rule in found]
         return found
 
     def _extend(self, data: bytes, end: int, rule: int, free: list[int], found: list[Span]) -> None:

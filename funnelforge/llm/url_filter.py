@@ -73,6 +73,7 @@ class RuleFile:
         self.path_lengths = [int(x) for x in numbers[:paths]]
         self.keys, self.blocked, self.offsets = np.split(numbers[paths:], [count, 2 * count])
         self.texts = data[8 * (3 + paths + 3 * count) :]
+        self.longest = int(np.diff(self.offsets).max(initial=0))
 
     def find(self, candidates: list[str]) -> list[str | None]:
         """The verdict of each candidate text, or None where no rule has that text."""
@@ -91,10 +92,12 @@ class RuleFile:
         """Host, path, deciding rule and verdict of each URL."""
         parts, candidates, owners = [split_url(url) for url in urls], [], []
         for i, (host, path) in enumerate(parts):
-            labels = host.split(".")
+            # A domain that is longer than every rule needs no lookup.
+            starts = [0, *(dot.end() for dot in re.finditer(r"\.", host))]
             own = [
-                ".".join(labels[k:]) + path[:length]
-                for k in range(len(labels))
+                host[start:] + path[:length]
+                for start in starts
+                if len(host) - start < self.longest
                 for length in self.path_lengths
                 if length <= len(path)
             ]

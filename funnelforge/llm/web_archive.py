@@ -61,22 +61,22 @@ def build_record(number: int, url: str | None, payload: bytes, date: str, refers
 
 
 def compress_records(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The dictionary's frame, then a frame for each record. A few records alone get no dictionary."""
+    """The dictionary's frame, then a frame for each record. Too few records to build one from serve as it themselves."""
     sample, size = [], 0
     for record in records:
         sample.append(record)
         size += len(record)
         if size >= SAMPLE_BYTES:
             break
-    dictionary = None
-    if len(sample) >= 16:
-        try:
-            dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, size // 8), sample, k=512, d=8)
-        except zstandard.ZstdError:
-            dictionary = None
-    if dictionary:
-        content = dictionary.as_bytes()
-        yield struct.pack("<II", DICTIONARY_FRAME, len(content)) + content
+    if not sample:
+        return
+    try:
+        dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, size // 8), sample, k=512, d=8)
+    except zstandard.ZstdError:
+        start = b"".join(sample)[:DICTIONARY_BYTES]
+        dictionary = zstandard.ZstdCompressionDict(start, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content = dictionary.as_bytes()
+    yield struct.pack("<II", DICTIONARY_FRAME, len(content)) + content
     compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
     for record in itertools.chain(sample, records):
         yield compressor.compress(record)
@@ -106,7 +106,8 @@ def write_archives(df: DataFrame, id_column: str, url_column: str, text_column:
     """Archive every row in the new folder ``path``: its text in UTF-8 as the payload, NULL as an empty one.
 
     Among equal payloads of at least ``least_bytes`` bytes, the row with the largest
-    integer id holds the payload and the others refer to it.
+    integer id holds the payload and the others refer to it. A repeated row gets a record
+    each time.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(text_column), F.lit(""))
@@ -116,7 +117,7 @@ def write_archives(df: DataFrame, id_column: str, url_column: str, text_column:
     )
     latest = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("first"))
     latest = latest.where("first < refers_to").drop("first")
-    revisits = store_scratch(digests.join(latest, "digest").where("id < refers_to").select("id", "refers_to"), "revisits")
+    revisits = store_scratch(digests.join(latest, "digest").where("id < refers_to").select("id", "refers_to").distinct(), "revisits")
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (

@@ -92,19 +92,21 @@ def test_components_of_a_long_chain(spark):
     assert {k: v for k, v in got.items() if k != v} == {i: 0 for i in range(1, 41)} | {70: 60}
 
 
-def test_leaks_are_found_and_clean_texts_left_alone(spark):
-    items = [(1, prose(101, 60)), (2, prose(102, 20)), (3, prose(103, 7)), (4, "too short"), (5, None), (6, prose(101, 60))]
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 100])
+def test_leaks_are_found_and_clean_texts_left_alone(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", broadcast_rows)
+    items = [(1, prose(101, 60)), (2, prose(102, 20)), (3, prose(103, 7)), (4, "Only this"), (5, None), (6, prose(101, 60))]
     changed = items[0][1].split()
     changed[30] = "other"
     rows = [
         (1, f"{prose(1, 333)} {items[0][1].upper()}, {prose(2, 50)}"), (2, f"{prose(3, 41)} {items[1][1]}"),
         (3, f"{items[2][1]} {prose(4, 9)}"), (4, f"{prose(5, 77)} {' '.join(changed)} {prose(6, 5)}"),
-        (5, prose(7, 4000)), (6, None), (7, ""), (8, "too short"),
+        (5, prose(7, 4000)), (6, None), (7, ""), (8, "only this."), (9, "not only this"),
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.find_leaks(texts(spark, rows), benchmark, "doc_id", "text", "item_id", "text", 0.8)
     assert {(r.doc_id, r.item_id, r.start_word) for r in found.collect()} == {
-        (1, 1, 333), (1, 6, 333), (2, 2, 41), (3, 3, 0), (4, 1, 77), (4, 6, 77)
+        (1, 1, 333), (1, 6, 333), (2, 2, 41), (3, 3, 0), (4, 1, 77), (4, 6, 77), (8, 4, 0)
     }
 
 
@@ -166,8 +168,8 @@ def test_classifiers_on_held_out_texts():
 
 
 def test_language_of_odd_texts(spark):
-    found = language.identify_languages(texts(spark, [(1, None), (2, ""), (3, "12 !")]), "doc_id", "text", None)
-    assert {tuple(r) for r in found.collect()} == {(i, "und", 0.0) for i in (1, 2, 3)}
+    found = language.identify_languages(texts(spark, [(1, None), (2, ""), (3, "12 !"), (4, "½ ² Ⅷ")]), "doc_id", "text", None)
+    assert {tuple(r) for r in found.collect()} == {(i, "und", 0.0) for i in (1, 2, 3, 4)}
 
 
 def test_vector_search_equals_brute_force(spark, monkeypatch):
@@ -203,6 +205,43 @@ def test_tokens_round_trip(spark):
     assert (numbers.tolist(), counts.tolist(), back.tolist()) == ([-3], [6], ids.tolist())
 
 
+def test_extra_columns_pass_through_the_mixture(spark):
+    names = ["pass", "ranges", "taken_id", "id", "row", "shard", "first_word", "block"]
+    rows = [(i, f"s{i % 3}", prose(i, 40), *[i * 10 + k for k in range(len(names))]) for i in range(30)]
+    df = spark.createDataFrame(rows, f"doc_id long, source string, text string, {', '.join(f'`{n}` int' for n in names)}")
+    _, mixed = mixture.mix_sources(df, "doc_id", "source", "text")
+    texts = mixture.mixed_texts(df, "doc_id", "text", mixed)
+    assert texts.columns == df.columns
+    assert all([row[n] for n in names] == list(rows[row.doc_id][3:]) for row in texts.collect())
+
+
+def test_rules_for_hosts_with_very_many_dots(spark):
+    long = "a." * 200_000 + "example.org"
+    (row,) = url_filter.filter_urls(
+        spark.createDataFrame([(1, f"http://{long}/es/")], "page_id long, url string"), "page_id", "url", url_filter.PAGE_RULES, []
+    ).collect()
+    assert (row.rule, row.verdict) == ("example.org/es/", "block")
+
+
+def test_secrets_in_long_texts_with_accents():
+    # Invented keys.
+    text = "é token=abcdefghijkl " * 20_000
+    found = secret_scan.SecretScanner(secret_scan.BASE_RULES).scan(text)
+    assert found == [(i * 21 + 2, i * 21 + 20, 0) for i in range(20_000)]
+
+
+def test_archive_of_few_and_repeated_rows(spark):
+    df = spark.createDataFrame([(1, "u", "<p>"), (1, "u", "<p>"), (2, "v", "<p>")], "page_id long, url string, html string")
+    path = scratch_location(spark, "small-archive")
+    web_archive.write_archives(df.coalesce(1), "page_id", "url", "html", 0, path)
+    found = web_archive.read_archives(spark, path)
+    assert sorted((r.id, r.record_type, r.refers_to) for r in found.collect()) == [
+        (1, "revisit", 2), (1, "revisit", 2), (2, "response", None)
+    ]
+    files = spark.read.format("binaryFile").load(path).collect()
+    assert all(f.content[:4] == web_archive.struct.pack("<I", web_archive.DICTIONARY_FRAME) for f in files)
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h/{i} x", f"<p>{prose(i % 30, 90)}</p>") for i in range(50)] + [(90, None, None), (91, "u", "")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
