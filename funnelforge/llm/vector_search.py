@@ -3,7 +3,8 @@
 All vectors are grouped by their nearest pivot. A query is first solved in its own group,
 which gives a score that any other result must reach. From a group's pivot and radius
 follows the highest score that a query can have there; only groups that can reach the
-query's score get a copy of it. Large groups are solved in parts.
+query's score get a copy of it. Large groups are solved in parts, of their vectors and of
+the queries sent to them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from funnelforge.sources.io import store_scratch
 
 #: Vectors that serve as pivots, chosen by a hash of their ids.
 PIVOTS = 48
-#: Vectors that one task searches.
+#: Vectors that one task searches, and queries that it answers, on average.
 TASK_VECTORS = 20_000
+TASK_QUERIES = 20_000
 
 _MATCH = "query_id bigint, vec_id bigint, score bigint"
 
@@ -113,14 +115,21 @@ def search_vectors(df: DataFrame, id_column: str, vector_column: str, is_query:
     groups = store_scratch(groups.withColumn("parts", F.ceil(F.col("size") / TASK_VECTORS)), "vector-group-sizes")
     radii = {row["group"]: row["radius"] for row in groups.collect()}
     sizes = groups.select("group", "parts")
-    data = grouped.join(sizes, "group").select(
-        "group", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "vector"
-    ).groupBy("group", "part")
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
 
     def solve(queries: DataFrame) -> DataFrame:
-        sent = queries.join(sizes, "group").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-        sent = sent.select("group", "part", "query_id", "vector")
-        return sent.groupBy("group", "part").cogroup(data).applyInPandas(_solve(k), _MATCH)
+        asked = queries.groupBy("group").agg(F.ceil(F.count("*") / TASK_QUERIES).alias("query_parts"))
+        asked = store_scratch(sizes.join(asked, "group"), "vector-tasks")
+        sent = queries.join(asked, "group").select(
+            "group", every("parts").alias("part"), F.pmod(F.xxhash64("query_id"), "query_parts").alias("query_part"), "query_id", "vector"
+        )
+        data = grouped.join(asked, "group").select(
+            "group", F.pmod(F.xxhash64("id"), "parts").alias("part"), every("query_parts").alias("query_part"), "id", "vector"
+        )
+        task = ["group", "part", "query_part"]
+        return sent.groupBy(*task).cogroup(data.groupBy(*task)).applyInPandas(_solve(k), _MATCH)
 
     queries = store_scratch(
         grouped.where("is_query").select(F.col("id").alias("query_id"), "vector", "group"), "query-vectors"
@@ -132,6 +141,7 @@ def search_vectors(df: DataFrame, id_column: str, vector_column: str, is_query:
         F.when(F.col("found") >= k, F.col("lowest").cast("double")).otherwise(float("-inf")).alias("least"),
     )
     copies = least.mapInPandas(_reachable(pivots, radii), "query_id bigint, vector array<double>, `group` string")
+    copies = store_scratch(copies, "query-copies")
     return _ranked(near.union(solve(copies)), k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -175,6 +175,7 @@ def test_language_of_odd_texts(spark):
 def test_vector_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "PIVOTS", 5)
     monkeypatch.setattr(vector_search, "TASK_VECTORS", 40)
+    monkeypatch.setattr(vector_search, "TASK_QUERIES", 3)
     vectors = np.random.default_rng(2).integers(-6, 7, (300, 4)).astype(float)
     vectors[100:200] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, [1.0])]
