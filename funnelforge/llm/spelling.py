@@ -34,9 +34,9 @@ LONGEST_FIRST_GRAM = 10
 #: Grams are in the dictionary if more than one in so many places of the vocabulary has them.
 PLACES_FOR_EACH_GRAM = 4_000
 #: Different words that a task counts before it sends them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 200_000
 #: Words that one task compares on average, and counters that it keeps at a time.
-TASK_WORDS = 100_000
+TASK_WORDS = 50_000
 COUNTERS = 300_000
 
 
