@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -169,24 +169,27 @@ def version_as_of(
     """For each probe (key, moment), the version covering that moment, if any.
 
     Adds ``found`` and the tracked values; both come from the version with
-    ``valid_from <= moment < valid_to`` (an open version has no end).
+    ``valid_from <= moment < valid_to`` (an open version has no end). Versions of a key do
+    not overlap. They are put in time order together with the key's probes, each of which
+    takes the last version before it, so that probes are not multiplied by versions.
     """
-    h = history.select(
-        F.col(key).alias("_h_key"),
-        F.col(valid_from).alias("_h_from"),
-        F.col(valid_to).alias("_h_to"),
-        *[F.col(t).alias(f"_h_{t}") for t in tracked],
+    versions = history.select(
+        F.col(key).alias("_key"), F.lit(0).cast("long").alias("_spread"), F.col(valid_from).alias("_at"),
+        F.struct(F.col(valid_to).alias("_end"), *[F.col(t).alias(t) for t in tracked]).alias("_version"),
     )
-    cond = (
-        (probes[key] == h["_h_key"])
-        & (h["_h_from"] <= probes[probe_col])
-        & (h["_h_to"].isNull() | (probes[probe_col] < h["_h_to"]))
+    # Probes without a key find nothing; they are spread so that no task gets them all.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*probes.columns)).otherwise(F.lit(0).cast("long"))
+    asked = probes.select(
+        F.col(key).alias("_key"), spread.alias("_spread"), F.col(probe_col).alias("_at"), F.struct("*").alias("_probe")
     )
-    j = probes.join(h, cond, "left")
-    return j.select(
-        *[probes[c] for c in probes.columns],
-        F.col("_h_key").isNotNull().alias("found"),
-        *[F.col(f"_h_{t}").alias(t) for t in tracked],
+    order = [F.col("_at"), F.col("_probe").isNotNull(), F.col("_version._end").asc_nulls_last()]
+    before = Window.partitionBy("_key", "_spread").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = versions.unionByName(asked, allowMissingColumns=True).withColumn("_last", F.last("_version", ignorenulls=True).over(before))
+    end = F.col("_last._end")
+    found = F.col("_key").isNotNull() & F.col("_last").isNotNull() & (end.isNull() | (F.col("_at") < end))
+    found = F.coalesce(found & F.col("_at").isNotNull(), F.lit(False))
+    return met.where(F.col("_probe").isNotNull()).select(
+        "_probe.*", found.alias("found"), *[F.when(found, F.col("_last").getField(t)).alias(t) for t in tracked]
     )
 
 

@@ -13,7 +13,7 @@ a plain sort by (order column, tie-breaker).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -29,12 +29,16 @@ def sequence_number(
     tiebreak: str,
     out: str,
     bucket: str = "hour",
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Number rows 1..n within each key group by ascending ``order_col`` (NULL last).
 
     Rows tied on ``order_col`` are numbered in ascending ``tiebreak`` order (NULL
     last), so the numbering equals ``row_number`` over that sort. NULL keys form
     one group. Every group's numbers are exactly 1..n.
+
+    ``previous`` maps new columns to columns whose value on the row before they take;
+    each bucket's last values are carried to the bucket that follows it.
     """
     ts = F.col(order_col)
     b1 = F.date_trunc(bucket, ts).alias("_b1")
@@ -44,13 +48,21 @@ def sequence_number(
     tagged = df.select("*", b1, b2)
     bucket_cols = [*keys, "_b1", "_b2"]
 
-    counts = tagged.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*keys).orderBy(F.col("_b1").asc_nulls_last(), F.col("_b2").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    counted = [F.count(F.lit(1)).alias("_n")]
+    carried = []
+    if previous:
+        values = F.struct(*[F.col(column).alias(name) for name, column in previous.items()])
+        place = F.struct(ts, F.col(tiebreak).isNull(), F.col(tiebreak))
+        counted.append(F.max_by(values, place).alias("_last"))
+    counts = tagged.groupBy(*bucket_cols).agg(*counted)
+    in_order = Window.partitionBy(*keys).orderBy(F.col("_b1").asc_nulls_last(), F.col("_b2").asc_nulls_last())
+    if previous:
+        carried.append(F.lag("_last").over(in_order).alias("_carried"))
+    running = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *[F.col(c).alias(f"_k_{c}") for c in bucket_cols],
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+        *carried,
     )
     cond = reduce(
         lambda a, b: a & b, [tagged[c].eqNullSafe(offsets[f"_k_{c}"]) for c in bucket_cols]
@@ -58,25 +70,7 @@ def sequence_number(
     joined = tagged.join(offsets, cond, "inner").drop(*[f"_k_{c}" for c in bucket_cols])
     within = Window.partitionBy(*bucket_cols).orderBy(ts.asc_nulls_last(), F.col(tiebreak).asc_nulls_last())
     numbered = joined.withColumn(out, (F.row_number().over(within) + F.col("_offset")).cast("int"))
-    return numbered.drop("_b1", "_b2", "_offset")
-
-
-def previous_value(
-    df: DataFrame, keys: Sequence[str], seq_col: str, value_col: str, out: str
-) -> DataFrame:
-    """The value of ``value_col`` on the row numbered one less in the same group.
-
-    A self-join on (group, number) replaces ``lag``; the number spreads a large
-    group over many join partitions.
-    """
-    prev = df.select(
-        *[F.col(k).alias(f"_pk_{k}") for k in keys],
-        (F.col(seq_col) + 1).alias("_pk_seq"),
-        F.col(value_col).alias(out),
-    )
-    cond = reduce(
-        lambda a, b: a & b,
-        [df[k].eqNullSafe(prev[f"_pk_{k}"]) for k in keys] + [df[seq_col] == prev["_pk_seq"]],
-    )
-    joined = df.join(prev, cond, "left")
-    return joined.drop(*[f"_pk_{k}" for k in keys], "_pk_seq")
+    if previous:
+        numbered = numbered.withColumn("_carried", F.coalesce(F.lag(values).over(within), F.col("_carried")))
+        numbered = numbered.withColumns({name: F.col("_carried").getField(name) for name in previous})
+    return numbered.drop("_b1", "_b2", "_offset", "_carried")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelforge.operators.aggregates import count_distinct_where, duplicate_keys
 from funnelforge.operators.dedup import earliest_per_key, flag_one_per_group, latest_per_key
 from funnelforge.operators.history import delete_insert, incremental_append, snapshot_scd2, version_as_of
-from funnelforge.operators.ranking import previous_value, sequence_number
+from funnelforge.operators.ranking import sequence_number
 from funnelforge.sources.io import scratch_location
 
 T0 = datetime(2026, 3, 1, 10, 0)
@@ -31,19 +31,13 @@ def test_sequence_number_matches_row_number_with_a_hot_null_group(spark):
     for i in range(3000):
         key = None if i % 3 == 0 else f"s{i % 17}"
         ts = None if i % 11 == 0 else datetime(2026, 1, 1 + rnd.randrange(28), rnd.randrange(24), rnd.randrange(2))
-        rows.append((key, rnd.choice(["p1", "p2", None]), ts, f"{rnd.randrange(16**6):06x}-{i}"))
-    df = spark.createDataFrame(rows, "k string, prod string, ts timestamp_ntz, id string")
-    got = sequence_number(df, ["k", "prod"], "ts", "id", "rank")
+        rows.append((key, rnd.choice(["p1", "p2", None]), ts, f"{rnd.randrange(16**6):06x}-{i}", rnd.choice([None, 1, 2])))
+    df = spark.createDataFrame(rows, "k string, prod string, ts timestamp_ntz, id string, price int")
+    got = sequence_number(df, ["k", "prod"], "ts", "id", "rank", previous={"before": "id", "price_before": "price"})
     w = Window.partitionBy("k", "prod").orderBy(F.col("ts").asc_nulls_last(), F.col("id").asc_nulls_last())
-    want = df.withColumn("rank", F.row_number().over(w))
-    assert sorted(got.select("id", "rank").collect()) == sorted(want.select("id", "rank").collect())
-
-
-def test_previous_value_follows_the_sequence(spark):
-    rows = [(None, 1, "A"), (None, 2, "B"), (None, 3, None), ("s", 1, "X"), ("s", 2, "Y")]
-    df = spark.createDataFrame(rows, "k string, n int, v string")
-    got = sorted((r.k or "", r.n, r.prev) for r in previous_value(df, ["k"], "n", "v", "prev").collect())
-    assert got == [("", 1, None), ("", 2, "A"), ("", 3, "B"), ("s", 1, None), ("s", 2, "X")]
+    want = df.select("*", F.row_number().over(w).alias("rank"), F.lag("id").over(w).alias("before"), F.lag("price").over(w).alias("price_before"))
+    columns = ["id", "rank", "before", "price_before"]
+    assert {r.id: r for r in got.select(columns).collect()} == {r.id: r for r in want.select(columns).collect()}
 
 
 def test_flag_one_per_group_prefers_open_then_newest(spark):
@@ -98,11 +92,11 @@ def test_version_as_of(spark):
         [("a", "new", datetime(2026, 1, 1), datetime(2026, 7, 1)), ("a", "won", datetime(2026, 7, 1), None)],
         "k string, stage string, valid_from timestamp_ntz, valid_to timestamp_ntz")
     probes = spark.createDataFrame([("a", datetime(2026, 3, 1)), ("a", datetime(2026, 7, 1)),
-                                    ("a", datetime(2025, 1, 1)), ("z", datetime(2026, 3, 1))],
+                                    ("a", datetime(2025, 1, 1)), ("z", datetime(2026, 3, 1)), (None, datetime(2026, 3, 1))],
                                    "k string, at timestamp_ntz")
-    got = sorted((r.k, r.at.year, r.at.month, r.found, r.stage) for r in
+    got = sorted((r.k or "", r.at.year, r.at.month, r.found, r.stage) for r in
                  version_as_of(hist, probes, "k", "at", ["stage"]).collect())
-    assert got == [("a", 2025, 1, False, None), ("a", 2026, 3, True, "new"), ("a", 2026, 7, True, "won"),
+    assert got == [("", 2026, 3, False, None), ("a", 2025, 1, False, None), ("a", 2026, 3, True, "new"), ("a", 2026, 7, True, "won"),
                    ("z", 2026, 3, False, None)]
 
 

@@ -48,7 +48,8 @@ def test_stream_dedup_stores_each_event_once(spark):
     landing, target, progress = (scratch_location(spark, n) for n in ("landing", "target", "progress"))
     first.write.parquet(landing)
     dedup_funnel_stream(spark, landing, target, progress)
-    second.write.mode("append").parquet(landing)
+    # A copy of an event from the first drop is delivered after the restart.
+    second.union(first.where("event_id = 140")).write.mode("append").parquet(landing)
     dedup_funnel_stream(spark, landing, target, progress)
     got = spark.read.parquet(target)
     assert got.count() == got.select("event_id").distinct().count()
