@@ -112,6 +112,26 @@ def probes_at(leads: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     return ids.select("lead_id", F.explode(F.array(*[ntz(m) for m in moments])).alias("probe_at"))
 
 
+def stage_transitions(history: DataFrame, until: datetime) -> DataFrame:
+    """Per stage, next stage and whether the stay has ended: stays, leads and the median length in days.
+
+    Successive versions of a lead with the same stage are one stay; NULL is a stage too. A
+    lead's versions follow each other without gaps, so a stay ends where the next one begins.
+    Each lead's last stay is open, without a next stage, and measured up to ``until``.
+    """
+    by_lead = Window.partitionBy("lead_id").orderBy("valid_from")
+    # As structs, a missing version and a version without a stage differ.
+    stage = F.struct("stage")
+    stays = history.select("lead_id", "stage", "valid_from", F.lag(stage).over(by_lead).eqNullSafe(stage).alias("goes_on"))
+    stays = stays.where("not goes_on").withColumn("next", F.lead(F.struct("stage", "valid_from")).over(by_lead))
+    length = F.coalesce("next.valid_from", ntz(until)) - F.col("valid_from")
+    days = length.cast("interval second").cast("decimal(20,6)") / F.lit(86400)
+    return stays.groupBy("stage", F.col("next.stage").alias("next_stage"), F.col("next").isNotNull().alias("ended")).agg(
+        F.count("*").alias("stays"), F.countDistinct("lead_id").alias("leads"),
+        F.median(days.cast("double")).alias("median_days"),
+    )
+
+
 def lead_state_as_of(history: DataFrame, probes: DataFrame) -> DataFrame:
     return version_as_of(history, probes, "lead_id", "probe_at", TRACKED)
 
@@ -142,6 +162,10 @@ def lead_history_replay_job(spark: SparkSession, root: str) -> DataFrame:
     return replay_history(leads, month_starts(REPLAY_FIRST, REPLAY_LAST))
 
 
+def stage_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    return stage_transitions(lead_history_replay_job(spark, root), REPLAY_LAST)
+
+
 def lead_state_as_of_job(spark: SparkSession, root: str) -> DataFrame:
     leads = load_source(spark, root, "crm_leads")
     return lead_state_as_of(lead_history_job(spark, root), probes_at(leads, PROBE_MOMENTS))
@@ -210,3 +234,26 @@ SELECT p.lead_id, p.probe_at, h.lead_id IS NOT NULL AS found, h.stage, h.channel
 FROM p LEFT JOIN h ON p.lead_id = h.lead_id AND h.valid_from <= p.probe_at
                    AND (h.valid_to IS NULL OR p.probe_at < h.valid_to)
 """
+
+STAGE_TRANSITIONS_SQL = """
+WITH cuts AS (
+  SELECT unnest(generate_series(TIMESTAMP '2020-02-01 00:00:00', TIMESTAMP '2026-07-01 00:00:00', INTERVAL 1 MONTH)) AS cut
+),
+states AS (
+  SELECT prospectid AS lead_id, cut, prospectstage AS stage FROM crm_leads JOIN cuts ON modifiedon < cut
+  WHERE prospectid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY prospectid, cut ORDER BY modifiedon DESC, prospectstage DESC NULLS LAST) = 1
+),
+stays AS (
+  SELECT * FROM states
+  WINDOW by_lead AS (PARTITION BY lead_id ORDER BY cut)
+  QUALIFY row_number() OVER by_lead = 1 OR stage IS DISTINCT FROM lag(stage) OVER by_lead
+),
+followed AS (
+  SELECT lead_id, stage, cut, lead(stage) OVER by_lead AS next_stage, lead(cut) OVER by_lead AS next_cut FROM stays
+  WINDOW by_lead AS (PARTITION BY lead_id ORDER BY cut)
+)
+SELECT stage, next_stage, next_cut IS NOT NULL AS ended, count(*) AS stays, count(DISTINCT lead_id) AS leads,
+       median(date_diff('day', cut, coalesce(next_cut, TIMESTAMP '2026-07-01 00:00:00'))) AS median_days
+FROM followed GROUP BY ALL
+"""
