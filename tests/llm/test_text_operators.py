@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelforge.llm import components, decontaminate, language, mixture, quality, secret_scan, set_join
+from funnelforge.llm import decontaminate, language, mixture, quality, secret_scan, set_join
 from funnelforge.llm import token_files, url_filter, vector_search, web_archive
+from funnelforge.operators.components import connected_components
 from funnelforge.sources.io import scratch_location
 
 WORDS = [a + b + c for a in ("ba", "re", "to", "li") for b in ("", "na", "ku", "sé") for c in ("", "m", "st", "ri")]
@@ -88,7 +89,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, words, percent, t
 
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (70, 60), (60, 70)], "a long, b long")
-    got = {r.node: r.component for r in components.connected_components(links).collect()}
+    got = {r.node: r.component for r in connected_components(links).collect()}
     assert {k: v for k, v in got.items() if k != v} == {i: 0 for i in range(1, 41)} | {70: 60}
 
 
