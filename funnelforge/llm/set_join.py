@@ -30,6 +30,8 @@ from funnelforge.sources.io import store_scratch
 
 #: Shingles that one task compares at a time; sets of larger clusters are cut into parts.
 TASK_SHINGLES = 4_000_000
+#: About how many texts of a cluster that is cut into parts are in all of them.
+TEXTS_IN_ALL_PARTS = 16
 #: Counters for how common shingles are, as a power of two; shingles that share one count together.
 COUNTER_BITS = 18
 #: Times that sets found in too few index lists are left out of them; each time shortens the lists.
@@ -220,27 +222,77 @@ def _useful_lists(postings: DataFrame) -> DataFrame:
 
 
 def _link_within_clusters(texts: DataFrame, index: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (id, linked) that connect what the threshold connects, found cluster by cluster."""
+    """Links (id, linked) that connect what the threshold connects, found cluster by cluster.
+
+    A cluster that is too large for one task is compared in parts first. A few of its texts
+    are in every part, so that near copies of one text become linked across all parts.
+    """
     heads = clusters.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct()
     members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).union(heads)
     members = members.join(index.select("id", "n_shingles"), "id")
-    sums = store_scratch(members.groupBy("cluster").agg(F.sum("n_shingles").alias("total")), "clusters")
+    sums = members.groupBy("cluster").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("texts"))
+    sums = store_scratch(sums, "clusters")
     tasks = 1 + (sums.agg(F.sum("total")).first()[0] or 0) // TASK_SHINGLES
-    part, parts = F.col("part"), F.col("parts")
+    parts = F.col("parts")
+    everywhere = (parts > 1) & (F.pmod(F.xxhash64("id", F.lit("everywhere")), "texts") < TEXTS_IN_ALL_PARTS)
+    own = F.array(F.pmod(F.xxhash64("id"), parts))
+    placed = members.join(sums.withColumn("parts", F.ceil(F.col("total") / TASK_SHINGLES)), "cluster").select(
+        "id",
+        "cluster",
+        F.when(parts == 1, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(-1 - F.col("cluster")).alias("task"),
+        F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own)).alias("low_part"),
+        F.lit(0).cast("bigint").alias("high_part"),
+    )
+    links = _compare_placed(texts, placed, words, percent)
+    large = sums.where(F.col("total") > TASK_SHINGLES).select("cluster")
+    if large.isEmpty():
+        return links
+    links = store_scratch(links, "links")
+    return links.union(_link_across_parts(texts, members.join(large, "cluster"), links, words, percent))
+
+
+def _link_across_parts(texts: DataFrame, members: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links between parts of large clusters that the links within parts leave open.
+
+    The largest group of texts already linked in a cluster needs no comparison within
+    itself. The others are compared with each other and with that group, again in parts,
+    each pair of which is one task.
+    """
+    known = connected_components(links.join(members.select("id"), "id", "left_semi"))
+    grouped = members.join(known.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "cluster", "n_shingles", F.coalesce("component", "id").alias("group")
+    )
+    grouped = store_scratch(grouped, "linked-in-parts")
+    sizes = grouped.groupBy("cluster", "group").agg(F.sum("n_shingles").alias("size"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("total"))
+    largest = largest.where("total > largest.size").select(
+        "cluster",
+        F.col("largest.group").alias("largest"),
+        F.ceil(F.col("largest.size") * 2 / TASK_SHINGLES).alias("largest_parts"),
+        F.ceil((F.col("total") - F.col("largest.size")) * 2 / TASK_SHINGLES).alias("other_parts"),
+    )
+    # The others' parts are numbered first, then those of the largest group, which only meet the others.
+    in_largest, others, part = F.col("group") == F.col("largest"), F.col("other_parts"), F.col("part")
+    own = F.when(in_largest, others + F.pmod(F.xxhash64("id"), "largest_parts")).otherwise(F.pmod(F.xxhash64("id"), others))
+    met = F.when(in_largest, others).otherwise(others + F.col("largest_parts"))
     placed = (
-        members.join(sums, "cluster")
-        .withColumn("parts", F.when(F.col("total") > TASK_SHINGLES, F.ceil(F.col("total") * 2 / TASK_SHINGLES)).otherwise(1))
-        .withColumn("part", F.pmod(F.xxhash64("id"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .where((parts == 1) | (part != F.col("other")))
+        grouped.join(largest, "cluster")
+        .withColumn("part", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), met - 1)))
+        .where(part != F.col("other"))
         .select(
             "id",
             "cluster",
-            F.when(parts == 1, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(-1 - F.col("cluster")).alias("task"),
+            F.col("cluster").alias("task"),
             F.least(part, "other").alias("low_part"),
             F.greatest(part, "other").alias("high_part"),
         )
     )
+    return _compare_placed(texts, placed, words, percent)
+
+
+def _compare_placed(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (id, linked) among the texts that are placed in one task and belong to one cluster."""
     placed = _broadcast_if_small(store_scratch(placed, "cluster-tasks"))
     return (
         texts.join(placed, "id")

@@ -72,9 +72,10 @@ def jaccard_components(rows, words, percent):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize("words,percent,task_shingles", [(3, 90, 2_000_000), (5, 80, 3_000)])
+@pytest.mark.parametrize("words,percent,task_shingles", [(3, 90, 2_000_000), (5, 80, 3_000), (5, 80, 300)])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, words, percent, task_shingles):
     monkeypatch.setattr(set_join, "TASK_SHINGLES", task_shingles)
+    monkeypatch.setattr(set_join, "TEXTS_IN_ALL_PARTS", 2)
     choose, rows = random.Random(5), [(900, None), (901, ""), (902, " \n"), (903, "One two"), (904, "one  TWO"), (905, "one")]
     for group in range(6):
         base = prose(group, choose.choice([12, 60, 200])).split()
@@ -87,6 +88,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, words, percent, t
     assert {r.id: (r.n_shingles, r.component_id) for r in found.collect()} == jaccard_components(rows, words, percent)
 
 
+def test_a_large_group_of_near_copies_is_not_sent_to_every_part(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "TASK_SHINGLES", 1_000)
+    monkeypatch.setattr(set_join, "TEXTS_IN_ALL_PARTS", 3)
+    sent, compare = [], set_join._compare_placed
+
+    def counted(texts, placed, *rest):
+        sent.append(placed.count())
+        return compare(texts, placed, *rest)
+
+    monkeypatch.setattr(set_join, "_compare_placed", counted)
+    base = prose(1, 100).split()
+    rows = [(i, " ".join([*base[:i], f"own{i}", *base[i + 1 :]])) for i in range(100)]
+    found = set_join.near_duplicate_components(texts(spark, rows), "doc_id", "text", 5, 80)
+    assert {row.component_id for row in found.collect()} == {0}
+    # A hundred texts in ten parts, a few of them in each: nothing is left to compare between parts.
+    assert 100 < sent[0] < 200 and sum(sent[1:]) == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (70, 60), (60, 70)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
