@@ -161,7 +161,7 @@ def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     rows = training_sample(
-        documents.where(~held_out).select("doc_id", "text", "lang"), "doc_id", "lang", TRAINING_TEXTS, balanced=True
+        documents.where(~held_out), "doc_id", "text", "lang", TRAINING_TEXTS, balanced=True
     )
     found = identify_languages(documents, "doc_id", "text", train_network(rows, "text", "lang"))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

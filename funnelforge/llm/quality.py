@@ -125,7 +125,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, usable: Column)
     """
     known = labels.where(usable).select("doc_id", "quality")
     rows = training_sample(
-        documents.select("doc_id", "text").join(known, "doc_id"), "doc_id", "quality", TRAINING_TEXTS, balanced=False
+        documents.select("doc_id", "text").join(known, "doc_id"), "doc_id", "text", "quality", TRAINING_TEXTS, balanced=False
     )
     marks = np.array([row["quality"] for row in rows], float)
     return QualityModel([row["text"] for row in rows], marks) if len(set(marks)) == 2 else None

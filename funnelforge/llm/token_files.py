@@ -31,6 +31,8 @@ from funnelforge.sources.io import delete_at_exit, scratch_location, store_scrat
 MAGIC = b"TOKS"
 #: Ids that a block gathers before it is written.
 BLOCK_IDS = 4_000_000
+#: Blocks in a file at most, as a reader takes in a whole file at once.
+FILE_BLOCKS = 40
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 800_000
 
@@ -186,7 +188,8 @@ def write_token_files(
     ordered = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id")
     blocks = ordered.mapInArrow(encode, "block binary")
-    blocks.select(F.col("block").cast("string")).write.option("lineSep", "\n").text(path)
+    writer = blocks.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", FILE_BLOCKS)
+    writer.option("lineSep", "\n").text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _STEPS = 1_000_000
+#: Characters of a text that a training sample takes at most, so that a sample has a bounded size.
+MOST_CHARACTERS = 20_000
 
 
-def training_sample(df: DataFrame, id_column: str, label_column: str, most: int, balanced: bool) -> list[dict]:
+def training_sample(
+    df: DataFrame, id_column: str, text_column: str, label_column: str, most: int, balanced: bool
+) -> list[dict]:
     """About ``most`` rows with a label, chosen by a hash of their ids, in the order of those ids.
 
     ``balanced`` takes the same number of rows for each label, or all where there are fewer;
-    otherwise labels keep their shares. The same table always gives the same rows.
+    otherwise labels keep their shares. Of a text over ``MOST_CHARACTERS`` long, one stretch of
+    that length is taken, from a place that depends on its id. The same table always gives the
+    same rows.
     """
     labelled = df.where(F.col(label_column).isNotNull())
     counts = {row[0]: row[1] for row in labelled.groupBy(label_column).count().collect()}
@@ -24,7 +30,12 @@ def training_sample(df: DataFrame, id_column: str, label_column: str, most: int,
     chosen = F.lit(False)
     for label, part in share.items():
         chosen = chosen | ((F.col(label_column) == label) & (place < int(part * _STEPS) + 1))
-    return sorted(labelled.where(chosen).toArrow().to_pylist(), key=lambda row: row[id_column])
+    text = F.col(text_column)
+    spare = F.greatest(F.length(text) - MOST_CHARACTERS, F.lit(0))
+    start = F.pmod(F.xxhash64(id_column), spare + 1).cast("int") + 1
+    stretch = F.substr(text, start, F.lit(MOST_CHARACTERS)).alias(text_column)
+    rows = labelled.where(chosen).select(id_column, stretch, label_column)
+    return sorted(rows.toArrow().to_pylist(), key=lambda row: row[id_column])
 
 
 class Adam:

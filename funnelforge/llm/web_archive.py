@@ -27,6 +27,8 @@ from funnelforge.sources.io import delete_at_exit, scratch_location, store_scrat
 #: Bytes of records that a file's dictionary is built from, and its largest size.
 SAMPLE_BYTES = 2_000_000
 DICTIONARY_BYTES = 65_536
+#: Frames in a file at most, its dictionary's included, as a reader takes in a whole file at once.
+FILE_FRAMES = 10_000
 #: The skippable frame that holds a dictionary, and an empty one that ends each record.
 DICTIONARY_FRAME = 0x184D2A5D
 RECORD_END = "P*M\x18\0\0\0\0"
@@ -125,12 +127,14 @@ def write_archives(df: DataFrame, id_column: str, url_column: str, text_column:
             for batch in batches
             for number, url, text, refers_to in zip(*batch.columns, strict=True)
         )
-        frames = compress_records(records)
+        files = (itertools.chain([first], itertools.islice(records, FILE_FRAMES - 2)) for first in records)
+        frames = itertools.chain.from_iterable(map(compress_records, files))
         while some := list(itertools.islice(frames, 500)):
             yield pa.RecordBatch.from_arrays([pa.array(some, pa.binary())], ["frame"])
 
     frames = rows.join(revisits, "id", "left").select("id", "url", "text", "refers_to").mapInArrow(archive, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", RECORD_END).text(path)
+    writer = frames.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", FILE_FRAMES)
+    writer.option("lineSep", RECORD_END).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Text operators on small rows against brute force, exact round trips and held-out rows."""
 
+import hashlib
 import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from funnelforge.llm import decontaminate, language, mixture, quality, secret_scan, set_join
-from funnelforge.llm import token_files, url_filter, vector_search, web_archive
+from funnelforge.llm import token_files, training, url_filter, vector_search, web_archive
 from funnelforge.operators.components import connected_components
 from funnelforge.sources.io import scratch_location
 
@@ -43,6 +45,44 @@ def test_url_rules(spark):
     }
 
 
+def test_url_rules_equal_brute_force(spark):
+    choose = random.Random(4)
+    hosts, paths = ["org", "example.org", "a.example.org", "com", "xample.com", "b-c.com", ""], ["/", "/e", "/es/", "/en/1", "/en/17", ""]
+    rules = {choose.choice(hosts[:6]) + choose.choice(paths[:5]): choose.choice(["allow", "block"]) for _ in range(14)}
+    urls = [f"http://{h.upper()}{p}{end}" for h in hosts for p in paths for end in ("", "?x=/es/", "#/e", "x")]
+    df = spark.createDataFrame([(i, url, "h", "r") for i, url in enumerate(urls)], "page_id long, url string, host string, rule string")
+    found = url_filter.filter_urls(df, "page_id", "url", [(verdict, rule) for rule, verdict in rules.items()])
+
+    def deciding(host, path):
+        fits = []
+        for rule in rules:
+            domain, _, start = rule.partition("/")
+            if (host == domain or host.endswith(f".{domain}")) and path.startswith(f"/{start}"):
+                fits.append(rule)
+        return max(fits, key=len, default=None)
+
+    for row in found.collect():
+        rest = re.split(r"[?#]", urls[row.page_id].partition("://")[2])[0]
+        host, slash, path = rest.partition("/")
+        want = deciding(host.lower(), slash + path)
+        assert (row.host, row.path) == (host.lower(), slash + path)
+        assert (row.rule, row.verdict) == (want, rules.get(want, "allow")), urls[row.page_id]
+
+
+def test_documents_with_every_kind_of_secret(spark):
+    # Invented credentials.
+    parts = ["é ", "token: abcdefghijkl", " ", f"ghp_{'Ab1' * 12}", " ", f"AKIA{'Z' * 14}", " ", "xoxb-1234567890", " ", "0123456789abcdef"]
+    kinds = {1: "assign", 3: "github", 5: "access", 7: "slack", 9: "hex"}
+    spans = [f"{kinds[i]}:{len(''.join(parts[:i]))}:{len(''.join(parts[: i + 1]))}" for i in kinds]
+    folder = scratch_location(spark, "secrets-test")
+    texts(spark, [(1, "".join(parts)), (2, None), (3, "")]).write.parquet(f"{folder}/documents.parquet")
+    found = {row.doc_id: row for row in secret_scan.document_secrets_job(spark, folder).collect()}
+    base = ",".join(span for span in spans if span.split(":")[0] in ("assign", "access", "hex"))
+    assert found[1].spans == ",".join(spans) and found[1].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+    assert (found[1].n_assign, found[1].n_access, found[1].n_hex) == (1, 1, 1)
+    assert all((found[i].spans, found[i].base_sha256) == ("", hashlib.sha256(b"").hexdigest()) for i in (2, 3))
+
+
 def test_secret_scan_equals_regular_expressions():
     scanner = secret_scan.SecretScanner(secret_scan.BASE_RULES)
     assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
@@ -130,6 +170,32 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, monkeypatch, broadcas
     }
 
 
+def test_leaks_equal_brute_force(spark):
+    choose = random.Random(8)
+    items = {i: prose(300 + i, choose.choice([6, 12, 25, 50, 90])).split() for i in range(20)}
+    documents = {}
+    for doc_id in range(80):
+        own = list(items[doc_id % 20])
+        for _ in range(doc_id // 20 * len(own) // 60):
+            own[choose.randrange(len(own))] = choose.choice(WORDS)
+        documents[doc_id] = prose(doc_id, choose.randrange(40)).split() + own + prose(doc_id + 500, choose.randrange(40)).split()
+
+    def similarity(a, b):
+        a, b = (Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)) for words in (a, b))
+        return (a & b).total() / (a | b).total()
+
+    want = set()
+    for (doc_id, text), (item_id, item) in itertools.product(documents.items(), items.items()):
+        passages = (text[i : i + len(item)] for i in range(len(text) - len(item) + 1))
+        if any(similarity(passage, item) >= 0.8 for passage in passages):
+            want.add((doc_id, item_id))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    df = texts(spark, [(i, " ".join(text)) for i, text in documents.items()])
+    found = decontaminate.find_leaks(df, benchmark, "doc_id", "text", "item_id", "text", 0.8)
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == want
+    assert 20 < len(want) < 80
+
+
 def test_leaks_in_scripts_without_spaces(spark):
     # Random characters, made up for the test.
     def letters(seed, first, count):
@@ -187,6 +253,16 @@ def test_classifiers_on_held_out_texts():
     assert np.mean(right) > 0.95
 
 
+def test_training_samples_take_a_stretch_of_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(training, "MOST_CHARACTERS", 50)
+    whole = {i: prose(i, 4 + i) for i in range(40)} | {90: "", 91: None}
+    sample = training.training_sample(texts(spark, whole.items()), "doc_id", "text", "id", 1_000, balanced=False)
+    assert [row["doc_id"] for row in sample] == sorted(whole)
+    for row in sample:
+        text = whole[row["doc_id"]]
+        assert row["text"] == text if len(text or "") <= 50 else len(row["text"]) == 50 and row["text"] in text
+
+
 def test_language_of_odd_texts(spark):
     found = language.identify_languages(texts(spark, [(1, None), (2, ""), (3, "12 !"), (4, "½ ² Ⅷ")]), "doc_id", "text", None)
     assert {tuple(r) for r in found.collect()} == {(i, "und", 0.0) for i in (1, 2, 3, 4)}
@@ -199,7 +275,7 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     vectors = np.random.default_rng(2).integers(-6, 7, (300, 4)).astype(float)
     vectors[100:200] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, [1.0])]
-    df = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    df = spark.createDataFrame([(*row, 7, 8) for row in rows], "vec_id long, vector array<double>, query_id int, score int")
     got = vector_search.search_vectors(df, "vec_id", "vector", F.col("vec_id") % 20 == 0, 7)
     scores = (vectors @ vectors.T).astype(int)
     want = set()
@@ -209,7 +285,10 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got.collect()} == want
 
 
-def test_tokens_round_trip(spark):
+@pytest.mark.parametrize("block_ids", [4_000_000, 500])
+def test_tokens_round_trip(spark, monkeypatch, block_ids):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", block_ids)
+    monkeypatch.setattr(token_files, "FILE_BLOCKS", 2)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     odd = ["a  b", "a   b", " a", "it's  \n b", "end.\nNext", "tail ", "é 12", "<|endoftext|> x", None, ""]
     rows = [(i * 7 % 101, t) for i, t in enumerate([*odd, *(prose(i, 300) for i in range(20))])]
@@ -263,9 +342,12 @@ def test_archive_of_few_and_repeated_rows(spark):
     assert all(f.content[:4] == web_archive.struct.pack("<I", web_archive.DICTIONARY_FRAME) for f in files)
 
 
-def test_archive_round_trip(spark):
+@pytest.mark.parametrize("file_frames", [10_000, 7])
+def test_archive_round_trip(spark, monkeypatch, file_frames):
+    monkeypatch.setattr(web_archive, "FILE_FRAMES", file_frames)
     pages = [(i, f"http://h/{i} x", f"<p>{prose(i % 30, 90)}</p>") for i in range(50)] + [(90, None, None), (91, "u", "")]
-    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    schema = "page_id long, url string, html string, id int, text string, digest string"
+    df = spark.createDataFrame([(*page, 1, "t", "d") for page in pages], schema)
     path = scratch_location(spark, "archive-test")
     web_archive.write_archives(df, "page_id", "url", "html", 0, path)
     got = {r.id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in web_archive.read_archives(spark, path).collect()}
@@ -280,6 +362,12 @@ def test_archive_round_trip(spark):
 
 def test_empty_tables(spark):
     none = texts(spark, [])
+    assert url_filter.filter_urls(none, "doc_id", "text", url_filter.PAGE_RULES).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.train_quality_model(none, labels, F.lit(True)) is None
+    assert quality.score_quality(none, "doc_id", "text", None).count() == 0
+    assert training.training_sample(none, "doc_id", "text", "id", 10, balanced=True) == []
+    assert language.identify_languages(none, "doc_id", "text", None).count() == 0
     assert set_join.near_duplicate_components(none, "doc_id", "text", 3, 90).count() == 0
     assert secret_scan.scan_texts(none, "doc_id", "text", secret_scan.BASE_RULES).count() == 0
     items = spark.createDataFrame([], "item_id long, text string")
