@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from funnelforge.plans import crm_comparison, customers, lead_history, marketing, persons
+from funnelforge.plans import attribution, crm_comparison, customers, lead_history, marketing, persons
 from funnelforge.sources.io import read_table, scratch_location
 from tests.frames import assert_same_rows
 
@@ -73,6 +73,33 @@ def test_customer_value_matches_reference_sql(spark, duck, sf001):
     assert_same_rows(customers.customer_lifetime_value_job(spark, sf001), duck.execute(customers.CUSTOMER_LIFETIME_VALUE_SQL).df())
 
 
+def test_revenue_by_first_and_newest_channel(spark):
+    day = [date(2026, 3, n) for n in range(1, 5)]
+    leads = [
+        ("a", day[1], "l2", "Organic"), ("a", day[0], "l9", "Referrals"), ("a", day[3], "l1", "App"),
+        ("b", day[0], "l3", "App"), ("b", day[0], "l4", "Organic"), ("undated", None, "l5", "App"), ("undated", day[0], "l6", None),
+        (None, day[0], "l7", "App"), ("unpaid", day[0], "l8", "App"),
+    ]
+    mart = spark.createDataFrame(leads, "student_service_id string, created_date date, lead_id string, channel string")
+    payments = [("a", 10, None), ("a", 5, None), ("a", 99, "TEST-1"), ("b", 7, None), ("undated", 1, None), ("no lead", 2, None), (None, 3, None), (None, None, None)]
+    table = spark.createDataFrame(
+        [(student, None if amount is None else Decimal(amount), invoice, Decimal(2)) for student, amount, invoice in payments],
+        "student_service_id string, amount decimal(18,2), invoice_id string, currency_conversion_rate decimal(18,6)",
+    )
+    found = attribution.revenue_by_first_and_newest_channel(table, mart)
+    assert {tuple(row) for row in found.collect()} == {
+        ("Referrals", "App", 1, 2, Decimal(30)), ("App", "Organic", 1, 1, Decimal(14)),
+        (None, "App", 1, 1, Decimal(2)), (None, None, 1, 3, Decimal(10)),
+    }
+
+
+def test_revenue_by_channel_matches_reference_sql(spark, duck, sf001):
+    lead_mart = marketing.lead_mart_job(spark, sf001).select("student_service_id", "created_date", "lead_id", "channel").toPandas()
+    duck.register("lead_mart", lead_mart)
+    found = attribution.first_and_newest_channel_job(spark, sf001)
+    assert_same_rows(found, duck.execute(attribution.REVENUE_BY_FIRST_AND_NEWEST_CHANNEL_SQL).df())
+
+
 def test_stays_in_a_stage(spark):
     day = [datetime(2026, 1, n) for n in range(1, 12)]
     versions = [
