@@ -8,20 +8,25 @@
 3. An index list has two blocks by position. The smaller of two partners is always in the
    leading block, so a list without one is skipped. Partners share a twentieth of their
    shingles in such lists, so a set that is found in fewer is skipped as well.
-4. Sets that share lists, directly or through others, form a cluster. Clusters are packed
-   into tasks of bounded size; a larger one is cut into parts and every two parts meet.
+4. Two sets of similar size that share enough lists with each other are candidates. Short
+   lists count this for every two of their sets; in long ones, which large groups of near
+   copies have, all sets that are in enough long lists are linked with one of them.
+   Unrelated sets share a few lists each with many others, but not enough with any.
+   Sets that candidates connect form a cluster. Clusters are packed into tasks of bounded
+   size; a larger one is cut into parts and every two parts meet.
 5. Within a cluster, the overlaps of a set with all others are derived from those of a
    similar set by reading only the index lists of the shingles in which the two differ.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelforge.llm.word_hashes import mix, shingle_set
@@ -36,6 +41,8 @@ TEXTS_IN_ALL_PARTS = 16
 COUNTER_BITS = 18
 #: Times that sets found in too few index lists are left out of them; each time shortens the lists.
 SKIPPING_PASSES = 2
+#: Sets in an index list up to which it is counted for every two of them how many lists they share.
+SHORT_LIST = 64
 #: Ids that are sent to every executor at most; more are shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -45,15 +52,20 @@ def counters_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def front_lengths(size: int, percent: int) -> tuple[int, int, int]:
-    """How many of a set's rarest shingles to list, and how many of them each partner shares at least.
+def front_lengths(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's rarest shingles to list.
 
     The first length is for partners of at least the set's own size, the second for all.
     Each holds one shared shingle by itself and one more for every further place.
     """
     smallest = -(-percent * size // 100)
     leading = size + (-2 * percent * size // (100 + percent)) + 1
-    return leading + size // 20, size - smallest + 1 + size // 20, 1 + smallest // 20
+    return leading + size // 20, size - smallest + 1 + size // 20
+
+
+def least_shared(percent: int) -> Column:
+    """How many of a set's listed shingles each partner shares at least."""
+    return F.expr(f"1 + ({percent} * n_shingles + 99) div 100 div 20")
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -126,14 +138,13 @@ def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
 def _index_rows(words: int, percent: int, ranks: np.ndarray):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, leading, shared, keys = [], [], [], [], []
+            sizes, digests, leading, keys = [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
                 digests.append(f"{mix(shingles).sum():x}:{mix(~shingles).sum():x}" if len(shingles) else None)
-                lead, front, least = front_lengths(len(shingles), percent)
+                lead, front = front_lengths(len(shingles), percent)
                 leading.append(lead)
-                shared.append(least)
                 rarest = np.argsort(ranks[counters_of(shingles)], kind="stable")[:front]
                 keys.append(shingles[rarest].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
@@ -143,10 +154,9 @@ def _index_rows(words: int, percent: int, ranks: np.ndarray):
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.string()),
                     pa.array(leading, pa.int32()),
-                    pa.array(shared, pa.int32()),
                     pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.zeros(0, np.int64)])),
                 ],
-                ["id", "n_shingles", "same", "leading", "shared", "keys"],
+                ["id", "n_shingles", "same", "leading", "keys"],
             )
 
     return index
@@ -182,7 +192,7 @@ def near_duplicate_components(df: DataFrame, id_column: str, text_column: str, w
     index = store_scratch(
         texts.mapInArrow(
             _index_rows(words, percent, shingle_ranks(texts, words)),
-            "id bigint, n_shingles bigint, same string, leading int, shared int, keys array<bigint>",
+            "id bigint, n_shingles bigint, same string, leading int, keys array<bigint>",
         ),
         "rarest-shingles",
     )
@@ -190,16 +200,15 @@ def near_duplicate_components(df: DataFrame, id_column: str, text_column: str, w
     classes = store_scratch(sets.groupBy("same").agg(F.min("id").alias("id")), "equal-sets")
     copies = store_scratch(sets.join(classes.select("id"), "id", "left_anti").select("id"), "copies")
     distinct = index.join(_broadcast_if_small(copies), "id", "left_anti")
-    # One shuffle by key serves both the aggregation and the join that follows.
-    postings = distinct.select("id", "leading", "shared", F.posexplode("keys").alias("place", "key")).select(
-        "key", "id", "shared", (F.col("place") < F.col("leading")).alias("leads")
+    postings = distinct.select("id", "n_shingles", "leading", F.posexplode("keys").alias("place", "key")).select(
+        "key", "id", "n_shingles", (F.col("place") < F.col("leading")).alias("leads")
     )
     for _ in range(SKIPPING_PASSES):
-        lists = _useful_lists(postings)
-        found = lists.groupBy("id").agg(F.count("*").alias("lists"), F.first("shared").alias("shared"))
-        found = store_scratch(found.where("lists >= shared").select("id"), "found-often")
-        postings = lists.drop("head").join(_broadcast_if_small(found), "id", "left_semi")
-    clusters = connected_components(_useful_lists(postings).where("id <> head").select("id", "head"))
+        lists = store_scratch(_useful_lists(postings), "index-lists")
+        found = lists.groupBy("id", "n_shingles").agg(F.count("*").alias("lists"))
+        found = store_scratch(found.where(F.col("lists") >= least_shared(percent)).select("id"), "found-often")
+        postings = lists.join(_broadcast_if_small(found), "id", "left_semi")
+    clusters = connected_components(_candidates(postings, percent))
     linked = connected_components(_link_within_clusters(texts, index, clusters, words, percent))
     return (
         index.select("id", "n_shingles", "same")
@@ -211,14 +220,63 @@ def near_duplicate_components(df: DataFrame, id_column: str, text_column: str, w
 
 
 def _useful_lists(postings: DataFrame) -> DataFrame:
-    """The index lists that can hold partners, each with one set of its leading block as its head."""
-    # One shuffle by key serves both the aggregation and the join.
-    postings = postings.repartition("key")
-    heads = postings.groupBy("key").agg(
-        F.min(F.when(F.col("leads"), F.col("id"))).alias("head"), F.min("id").alias("first"), F.max("id").alias("last")
+    """The index lists that can hold partners: those of several sets, one of them in its leading block."""
+    # A window needs one shuffle, where an aggregation that is joined back needs two.
+    whole = Window.partitionBy("key")
+    return (
+        postings.withColumn("led", F.max("leads").over(whole))
+        .withColumn("several", F.min("id").over(whole) < F.max("id").over(whole))
+        .where("led and several")
+        .select(postings.columns)
+    )
+
+
+def _candidates(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ids (a, b) that connect all sets over the threshold, and few others.
+
+    Lists are split by size: the sizes of partners are in the same band or in adjacent
+    ones, so a set goes to the lists of its own band and of the next. A pair is counted in
+    those of its larger set's band only. Of each set's lists the longest are left out, up
+    to half of the number that partners share; they share the other half in what remains.
+    """
+    width = math.log(100 / percent) + 0.01
+    banded = postings.select(
+        "key", "id", "leads", least_shared(percent).alias("shared"),
+        F.floor(F.log("n_shingles") / width).alias("own_band"),
+    ).withColumn("band", F.explode(F.array("own_band", F.col("own_band") + 1)))
+    in_list, of_set = Window.partitionBy("key", "band"), Window.partitionBy("id", "band")
+    own = F.col("band") == F.col("own_band")
+    lists = (
+        banded.select("key", "band", "id", "leads", "shared", own.alias("own"))
+        .withColumn("length", F.count("*").over(in_list))
+        .withColumn("useful", F.max("own").over(in_list) & F.max("leads").over(in_list))
+        .where("useful and length > 1")
+        .withColumn("lists", F.count("*").over(of_set))
+        .withColumn("place", F.row_number().over(of_set.orderBy("length", "key")))
+        .where("lists >= shared and place <= lists - shared div 2")
+        .withColumn("long", F.count(F.when(F.col("length") > SHORT_LIST, 1)).over(of_set))
+        .select("key", "band", "id", "leads", "own", "length", "long", (F.col("shared") - F.expr("shared div 2")).alias("least"))
+    )
+    lists = store_scratch(lists, "shortest-lists")
+    short = lists.where(F.col("length") <= SHORT_LIST).groupBy("key", "band")
+    pairs = (
+        short.agg(F.collect_list(F.struct("id", "leads", "own", "long", "least")).alias("sets"))
+        .select("sets", F.explode("sets").alias("a"))
+        .select("a", F.explode("sets").alias("b"))
+        .where("a.id < b.id and (a.own or b.own) and (a.leads or b.leads)")
+        # What two sets may share in long lists is not counted, but allowed for.
+        .groupBy(
+            F.col("a.id").alias("a"),
+            F.col("b.id").alias("b"),
+            (F.greatest("a.least", "b.least") - F.least("a.long", "b.long")).alias("missing"),
+        )
+        .agg(F.count("*").alias("common"))
+        .where("common >= missing")
+        .select("a", "b")
     )
-    heads = heads.where("head is not null and first < last").select("key", "head")
-    return store_scratch(postings.join(heads, "key"), "index-lists")
+    long = lists.where((F.col("length") > SHORT_LIST) & (F.col("long") >= F.col("least")))
+    heads = long.select(F.min("id").over(in_list).alias("a"), F.col("id").alias("b")).where("a < b")
+    return pairs.union(heads.distinct())
 
 
 def _link_within_clusters(texts: DataFrame, index: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:

@@ -146,6 +146,37 @@ def test_a_large_group_of_near_copies_is_not_sent_to_every_part(spark, monkeypat
     assert 100 < sent[0] < 200 and sum(sent[1:]) == 0
 
 
+@pytest.mark.parametrize("short_list", [1, 3, 8])
+def test_near_duplicates_in_long_index_lists_equal_brute_force(spark, monkeypatch, short_list):
+    monkeypatch.setattr(set_join, "SHORT_LIST", short_list)
+    choose, rows = random.Random(8), []
+    for group in range(5):
+        base = prose(group, 60 + 50 * group).split()
+        for copy in range(14):
+            own = base[: len(base) - choose.randrange(8)]
+            for _ in range(copy // 4):
+                own[choose.randrange(len(own))] = f"own{choose.randrange(9)}"
+            rows.append((group * 20 + copy, " ".join(own)))
+    found = set_join.near_duplicate_components(texts(spark, rows), "doc_id", "text", 3, 90)
+    assert {r.id: (r.n_shingles, r.component_id) for r in found.collect()} == jaccard_components(rows, 3, 90)
+
+
+def test_texts_that_share_passages_with_many_others_are_not_compared(spark, monkeypatch):
+    sent, compare = [], set_join._compare_placed
+
+    def counted(texts, placed, *rest):
+        sent.append(placed.count())
+        return compare(texts, placed, *rest)
+
+    monkeypatch.setattr(set_join, "_compare_placed", counted)
+    # Every two texts have one passage of their own in common, and nothing else.
+    passages = {pair: " ".join(f"w{pair[0]}x{pair[1]}x{i}" for i in range(6)) for pair in itertools.combinations(range(30), 2)}
+    rows = [(i, " ".join(text for pair, text in passages.items() if i in pair)) for i in range(30)]
+    found = set_join.near_duplicate_components(texts(spark, rows), "doc_id", "text", 3, 90)
+    assert all(row.component_id == row.id for row in found.collect())
+    assert sum(sent) == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (70, 60), (60, 70)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
