@@ -170,8 +170,8 @@ def test_texts_that_share_passages_with_many_others_are_not_compared(spark, monk
 
     monkeypatch.setattr(set_join, "_compare_placed", counted)
     # Every two texts have one passage of their own in common, and nothing else.
-    passages = {pair: " ".join(f"w{pair[0]}x{pair[1]}x{i}" for i in range(6)) for pair in itertools.combinations(range(30), 2)}
-    rows = [(i, " ".join(text for pair, text in passages.items() if i in pair)) for i in range(30)]
+    passages = {pair: " ".join(f"w{pair[0]}x{pair[1]}x{i}" for i in range(60)) for pair in itertools.combinations(range(20), 2)}
+    rows = [(i, " ".join(text for pair, text in passages.items() if i in pair)) for i in range(20)]
     found = set_join.near_duplicate_components(texts(spark, rows), "doc_id", "text", 3, 90)
     assert all(row.component_id == row.id for row in found.collect())
     assert sum(sent) == 0
