@@ -12,6 +12,7 @@ stand together in a separate control byte. All integers are little-endian:
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import string
@@ -157,6 +158,13 @@ def encoder_of(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def forget_encoder() -> None:
+    """Free the worker's encoder and its words, several hundred MB, which later jobs in the same worker don't need."""
+    if encoder_of.cache_info().currsize:
+        encoder_of.cache_clear()
+        gc.collect()  # The encoder and its words refer to each other.
+
+
 def write_token_files(
     df: DataFrame, id_column: str, text_column: str, tokenizer: str, end_id: int, path: str
 ) -> None:
@@ -196,6 +204,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(file, id, start, n_tokens, ids_crc32) of every document, ``start`` counting the file's ids before it."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()
         for batch in batches:
             for file, content in zip(batch.column(0), batch.column(1), strict=True):
                 before = 0

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -335,6 +336,32 @@ def test_tokens_round_trip(spark, monkeypatch, block_ids):
     numbers, counts, back = next(token_files.decode_blocks(token_files.encode_block(np.array([-3]), np.array([6]), ids) + b"\n"))
     assert (numbers.tolist(), counts.tolist(), back.tolist()) == ([-3], [6], ids.tolist())
 
+def test_workers_free_the_encoder_when_token_files_are_read(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = scratch_location(spark, "token-files")
+    docs = spark.createDataFrame([(i, prose(i, 20)) for i in range(200)], "id long, text string")
+
+    def encoders() -> int:
+        def count(batches):
+            held = [token_files.encoder_of.cache_info().currsize for _ in batches]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64())], ["held"])
+
+        return spark.range(0, 64, 1, 64).mapInArrow(count, "held long").agg(F.sum("held")).first()[0]
+
+    # A task for each file, so that all workers read some.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        token_files.write_token_files(docs, "id", "text", path, 2, folder)
+        assert encoders() > 0
+        assert token_files.read_token_files(spark, folder).count() == 200
+        assert encoders() == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def test_extra_columns_pass_through_the_mixture(spark):
     names = ["pass", "ranges", "taken_id", "id", "row", "shard", "first_word", "block"]
