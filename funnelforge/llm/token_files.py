@@ -12,30 +12,35 @@ stand together in a separate control byte. All integers are little-endian:
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 import string
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from funnelforge.sources.io import delete_at_exit, scratch_location, store_scratch
 
 MAGIC = b"TOKS"
 #: Ids that a block gathers before it is written.
 BLOCK_IDS = 4_000_000
+#: Bytes of text whose distinct words are encoded together.
+PART_BYTES = 16_000_000
 #: Blocks in a file at most, as a reader takes in a whole file at once.
 FILE_BLOCKS = 40
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 800_000
+#: Words whose ids a worker remembers, the bytes of the longest, and how many new ones the tokenizer gets at once.
+KNOWN_WORDS = 1_000_000
+LONGEST_KNOWN = 100
+CALL_WORDS = 20_000
 
 #: For each control byte, how many bytes its four numbers have.
 _LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
@@ -85,43 +90,28 @@ def decode_blocks(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 # Byte-level vocabularies write printable Latin-1 characters as themselves and the other
 # bytes, in order, as the characters from 256 on.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
-_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
+#: Symbols of the hidden bytes that a space and letters consist of.
+_SYMBOLS = {chr(byte): chr(256 + i) for i, byte in enumerate(_HIDDEN_BYTES) if byte >= 32}
 
 
 # Marks that form a token of their own after a word; an apostrophe may not.
 _MARKS = string.punctuation.replace("'", "")
 
 
-class _KnownWords(dict):
-    """Ids of words that stand after ``before``, a space or nothing; None for white space after a space."""
-
-    def __init__(self, encoder: TextEncoder, before: str):
-        super().__init__()
-        self.encoder, self.before = encoder, before
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        plain = self.encoder.plain
-        body = word.rstrip(_MARKS)
-        head, _, rest = word.partition("\n")
-        if body.isalpha():
-            found = self[body] + plain[word[len(body) :]] if body != word else self.encoder.letters(self.before + word)
-        elif head and rest and not head[-1].isspace() and not rest[0].isspace():
-            found = self[head] + plain["\n"] + plain[rest]
-        elif self.before and (not word or word.isspace()):
-            found = None
-        else:
-            found = self.encoder.whole(self.before + word)
-        self[word] = found
-        return found
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "<u4"), *found]))
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # Several times faster than to_pylist.
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file, remembering the ids of words.
+    """Encodes texts with a tokenizer file, each distinct word of many texts once, and remembers the ids of words.
 
     A byte-level tokenizer never joins a word with the space after it, so a text may be
-    encoded in pieces that each begin with one space. Where two spaces belong to one run of
+    encoded in pieces that each begin with one space. Where that space stands inside a run of
     white space, or a special token occurs, the tokenizer gets the whole text.
     """
 
@@ -132,24 +122,91 @@ class TextEncoder:
         split = settings.get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not settings.get("normalizer")
         self.special = [token["content"] for token in settings.get("added_tokens", [])]
-        self.model = self.tokenizer.model
-        self.spaced, self.plain = _KnownWords(self, " "), _KnownWords(self, "")
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def letters(self, text: str) -> bytes:
-        """The ids of letters, after a space or not, which the tokenizer never splits before its merges."""
-        symbols = text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as 32-bit integers."""
-        first, *words = text.split(" ")
-        pieces = list(map(self.spaced.__getitem__, words)) if self.by_word else [None]
-        if None in pieces or any(token in text for token in self.special):
-            return self.whole(text)
-        return self.plain[first] + b"".join(pieces)
+        self.by_line = Tokenizer(self.tokenizer.model)
+        self.by_line.pre_tokenizer = Split("\n", "removed")
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(_SYMBOLS[" "])]] = True
+        self.words, self.word_ids = pa.array([], pa.string()), _lists([])
+
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def letters(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words of letters after a space, which the tokenizer never splits before its merges."""
+        at = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        new = words.filter(at < 0)
+        at[at < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        found = [self.word_ids]
+        for first in range(0, len(new), CALL_WORDS):
+            lines = " " + "\n ".join(_strings(new[first : first + CALL_WORDS]))
+            lines = lines.encode().decode("latin-1")
+            for byte, symbol in _SYMBOLS.items():
+                lines = lines.replace(byte, symbol)
+            ids = np.array(self.by_line.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
+            starts = np.flatnonzero(self.spaced[ids])
+            found.append(pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids))
+        self.words, self.word_ids = pa.concat_arrays([self.words, new]), pa.concat_arrays(found)
+        ids = self.word_ids.take(pa.array(at))
+        if len(self.words) > KNOWN_WORDS:
+            self.words, self.word_ids = words, ids
+        return ids
+
+    def pieces(self, words: pa.Array, beginnings: list[str]) -> pa.ListArray:
+        """The ids of distinct words that stand after a space, then those of the beginnings, then an empty list."""
+        bodies = pc.utf8_rtrim(words, _MARKS)
+        simple = pc.and_(pc.utf8_is_alpha(bodies), pc.less_equal(pc.binary_length(bodies), LONGEST_KNOWN))
+        marked = np.flatnonzero(pc.and_(simple, pc.not_equal(words, bodies)))
+        sizes = pc.utf8_length(bodies.take(marked)).to_numpy().tolist()
+        marks = pa.array([word[size:] for word, size in zip(_strings(words.take(marked)), sizes, strict=True)], pa.string())
+        bodies, marks = bodies.filter(simple).dictionary_encode(), marks.dictionary_encode()
+        others = [f" {word}" for word in _strings(words.filter(pc.invert(simple)))]
+
+        # Each piece has a first and a second part; the list after the letters is empty.
+        letters = self.letters(bodies.dictionary)
+        texts = ["", *_strings(marks.dictionary), *others, *beginnings]
+        parts = np.full((len(words) + len(beginnings) + 1, 2), len(letters))
+        parts[np.flatnonzero(simple), 0] = bodies.indices
+        parts[marked, 1] += 1 + marks.indices.to_numpy()
+        rest = np.append(np.flatnonzero(pc.invert(simple)), np.arange(len(words), len(parts) - 1))
+        parts[rest, 0] += np.arange(len(texts) - len(rest), len(texts))
+        found = pa.concat_arrays([letters, _lists([self.whole(text) for text in texts])]).take(pa.array(parts.ravel()))
+        return pa.ListArray.from_arrays(found.offsets.to_numpy()[::2].copy(), found.values)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and the ids of all texts."""
+        texts = texts.fill_null("")
+        if not self.by_word:
+            found = _lists([self.whole(text) for text in _strings(texts)])
+            return np.diff(found.offsets), found.values.to_numpy()
+
+        words = pc.split_pattern(texts, " ")
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words))])
+        starts, words = bounds[:-1], words.flatten()
+        firsts = words.take(pa.array(starts))
+        is_first = np.zeros(len(words), bool)
+        is_first[starts] = True
+        words = pc.if_else(is_first, None, words).dictionary_encode()
+        distinct = words.dictionary
+        piece = words.indices.fill_null(0).to_numpy().copy()
+        piece[starts] = np.arange(len(distinct), len(distinct) + len(texts))
+
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        blank = pc.equal(distinct, "")
+        opens = pc.or_(blank, pc.not_equal(pc.utf8_ltrim_whitespace(distinct), distinct))
+        closes = pc.or_(blank, pc.not_equal(pc.utf8_rtrim_whitespace(distinct), distinct))
+        opens = np.concatenate([opens, np.zeros(len(texts), bool)])
+        closes = np.concatenate([closes, pc.not_equal(pc.utf8_rtrim_whitespace(firsts), firsts)])
+        inside = np.flatnonzero(opens[piece])
+        inside = inside[closes[piece[inside - 1]]]
+        whole[np.searchsorted(bounds, inside, "right") - 1] = True
+        for i in np.flatnonzero(whole):
+            piece[bounds[i] + 1 : bounds[i + 1]] = len(distinct) + len(texts)
+
+        ids = self.pieces(distinct, _strings(pc.if_else(whole, texts, firsts))).take(pa.array(piece))
+        return np.diff(ids.offsets.to_numpy()[bounds]), ids.values.to_numpy()
 
 
 @lru_cache(maxsize=1)
@@ -159,10 +216,20 @@ def encoder_of(path: str) -> TextEncoder:
 
 
 def forget_encoder() -> None:
-    """Free the worker's encoder and its words, several hundred MB, which later jobs in the same worker don't need."""
-    if encoder_of.cache_info().currsize:
-        encoder_of.cache_clear()
-        gc.collect()  # The encoder and its words refer to each other.
+    """Free the worker's encoder and its words, which later jobs in the same worker don't need."""
+    encoder_of.cache_clear()
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in parts of about ``PART_BYTES`` of text."""
+    sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)) + 1
+    for first, last in pairwise([0, *cuts.tolist(), len(batch)]):
+        yield batch.slice(first, last - first)
+
+
+def _block(documents: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([encode_block(documents, counts, ids)], pa.binary())], ["block"])
 
 
 def write_token_files(
@@ -174,24 +241,21 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = encoder_of(tokenizer), np.array([end_id], "<u4").tobytes()
-        numbers, parts, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            counts = np.array([len(part) // 4 for part in parts])
-            data = encode_block(np.array(numbers), counts, np.frombuffer(b"".join(parts), "<u4"))
-            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["block"])
-
+        encoder = encoder_of(tokenizer)
+        held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
         for batch in batches:
-            for number, text in zip(batch.column(0), batch.column(1), strict=True):
-                numbers.append(number.as_py())
-                parts.append(encoder.encode(text.as_py() or "") + end)
-                size += len(parts[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield block()
-                    numbers, parts, size = [], [], 0
-        if numbers:
-            yield block()
+            for part in _parts(batch):
+                counts, ids = encoder.encode(part.column(1))
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                numbers, counts, ids = map(np.concatenate, zip(held, (part.column(0), counts + 1, ids), strict=True))
+                ends, first, start = np.cumsum(counts), 0, 0
+                while ends[-1] - start >= BLOCK_IDS:
+                    last = int(np.searchsorted(ends, start + BLOCK_IDS)) + 1
+                    yield _block(numbers[first:last], counts[first:last], ids[start : ends[last - 1]])
+                    first, start = last, ends[last - 1]
+                held = numbers[first:], counts[first:], ids[start:]
+        if len(held[0]):
+            yield _block(*held)
 
     ordered = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id")

@@ -336,6 +336,28 @@ def test_tokens_round_trip(spark, monkeypatch, block_ids):
     numbers, counts, back = next(token_files.decode_blocks(token_files.encode_block(np.array([-3]), np.array([6]), ids) + b"\n"))
     assert (numbers.tolist(), counts.tolist(), back.tolist()) == ([-3], [6], ids.tolist())
 
+
+def test_texts_encoded_together_equal_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 300)
+    monkeypatch.setattr(token_files, "CALL_WORDS", 7)
+    encoder = token_files.TextEncoder(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    odd = ["line\n" * 3000 + "end", "a\n \nb  c", " \n", "x <|endoftext|> y", "été, 中文 don't!! 12", "é" * 200 + " " + "é" * 200, None, ""]
+    for seed in range(3):
+        rows = odd + [prose(seed * 50 + i, 100) for i in range(50)]
+        counts, ids = encoder.encode(pa.array(rows))
+        want = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in rows]
+        assert counts.tolist() == [len(own) for own in want]
+        assert ids.tolist() == [i for own in want for i in own]
+
+
+def test_known_words_are_not_encoded_again():
+    encoder = token_files.TextEncoder(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    rows = pa.array([prose(i, 100) for i in range(20)])
+    _, first = encoder.encode(rows)
+    encoder.by_line = None
+    assert encoder.encode(rows)[1].tolist() == first.tolist()
+
+
 def test_workers_free_the_encoder_when_token_files_are_read(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = scratch_location(spark, "token-files")
